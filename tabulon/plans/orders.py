@@ -51,16 +51,20 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def current_orders(feed: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def current_orders(feed: DataFrame, columns: Sequence[str] | None = None, *, deduplicated: bool = False) -> DataFrame:
     """Latest version of every order: the row with the greatest ``feed_ts``.
 
     Identical repeats count once.  Timestamp columns stay raw text.  Pass the
     ``columns`` a report needs: the dedup aggregates whole rows, so columns
-    are pruned before it and the Parquet scan reads only those.
+    are pruned before it and the Parquet scan reads only those.  With
+    ``deduplicated`` the input already holds one row per order (for example
+    a written table of current orders) and only the projection is applied.
     """
     if columns is not None:
         keep = ["order_id", *[c for c in columns if c not in ("order_id", "feed_ts")], "feed_ts"]
         feed = feed.select(*keep)
+    if deduplicated:
+        return feed
     return latest_per_key(feed, "order_id", "feed_ts")
 
 
@@ -69,12 +73,16 @@ def with_parsed_times(orders: DataFrame) -> DataFrame:
     return orders.withColumns({c: parse_wallclock(c) for c in TIME_COLUMNS if c in orders.columns})
 
 
-def typed_current_orders(feed: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def typed_current_orders(
+    feed: DataFrame, columns: Sequence[str] | None = None, *, deduplicated: bool = False
+) -> DataFrame:
     """Current orders with parsed timestamps and the order date."""
-    return with_parsed_times(current_orders(feed, columns)).withColumn("order_date", F.to_date("order_ts"))
+    return with_parsed_times(current_orders(feed, columns, deduplicated=deduplicated)).withColumn(
+        "order_date", F.to_date("order_ts")
+    )
 
 
-def _sla_columns(orders: DataFrame) -> DataFrame:
+def sla_columns(orders: DataFrame) -> DataFrame:
     """Day counts and SLA flags of typed orders (needs ``order_date``)."""
     return orders.withColumns(
         {
@@ -133,7 +141,7 @@ def shipment_sla(feed: DataFrame, as_of: dt.date | str | None = None) -> DataFra
     if as_of is None:
         as_of = latest_feed_date(feed)
     as_of_date = F.lit(as_of).cast("date")
-    sla = _sla_columns(typed_current_orders(feed, TIME_COLUMNS))
+    sla = sla_columns(typed_current_orders(feed, TIME_COLUMNS))
     return sla.select(
         "order_id",
         "days_to_ship",
@@ -146,13 +154,13 @@ def shipment_sla(feed: DataFrame, as_of: dt.date | str | None = None) -> DataFra
     )
 
 
-def sla_breaches(feed: DataFrame) -> DataFrame:
+def sla_breaches(feed: DataFrame, *, deduplicated: bool = False) -> DataFrame:
     """Current orders breaching the shipping or the delivery SLA.
 
     A NULL flag (missing timestamp) counts as no breach; exactly 2 or 7 days
     is within the SLA.
     """
-    sla = _sla_columns(typed_current_orders(feed, ["rep_name", "product", *TIME_COLUMNS]))
+    sla = sla_columns(typed_current_orders(feed, ["rep_name", "product", *TIME_COLUMNS], deduplicated=deduplicated))
     breached = F.coalesce(F.col("ship_sla_breach"), F.lit(False)) | F.coalesce(
         F.col("delivery_sla_breach"), F.lit(False)
     )
@@ -171,7 +179,7 @@ def sla_breaches(feed: DataFrame) -> DataFrame:
 def sla_breach_rate_by_department(feed: DataFrame) -> DataFrame:
     """Breach counts, undelivered orders and breach rates per department."""
     raw = current_orders(feed, ["department", *TIME_COLUMNS]).withColumn("delivered_raw", F.col("delivered_ts"))
-    sla = _sla_columns(with_parsed_times(raw).withColumn("order_date", F.to_date("order_ts")))
+    sla = sla_columns(with_parsed_times(raw).withColumn("order_date", F.to_date("order_ts")))
     counted = sla.groupBy("department").agg(
         F.count(F.lit(1)).alias("orders"),
         F.count_if(F.col("ship_sla_breach")).alias("ship_breaches"),
@@ -189,13 +197,13 @@ def sla_breach_rate_by_department(feed: DataFrame) -> DataFrame:
     )
 
 
-def orders_quarantine(feed: DataFrame) -> DataFrame:
+def orders_quarantine(feed: DataFrame, *, deduplicated: bool = False) -> DataFrame:
     """Current orders whose timestamp text does not parse, with the first bad column.
 
     ``order_ts`` must be present and valid; ``ship_ts`` and ``delivered_ts``
     must be NULL or valid.  Raw texts are returned unchanged.
     """
-    cur = current_orders(feed, TIME_COLUMNS)
+    cur = current_orders(feed, TIME_COLUMNS, deduplicated=deduplicated)
     bad_order = F.col("order_ts").isNull() | parse_wallclock("order_ts").isNull()
     bad_ship = F.col("ship_ts").isNotNull() & parse_wallclock("ship_ts").isNull()
     bad_delivery = F.col("delivered_ts").isNotNull() & parse_wallclock("delivered_ts").isNull()
@@ -256,7 +264,7 @@ def first_orders(feed: DataFrame, n: int = 5) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def department_kpis(feed: DataFrame, *, rsd: float = 0.05) -> DataFrame:
+def department_kpis(feed: DataFrame, *, rsd: float = 0.05, deduplicated: bool = False) -> DataFrame:
     """Seventeen order measures per department, highest revenue first.
 
     Scalar measures come from one aggregation.  The product arrays are built
@@ -268,7 +276,7 @@ def department_kpis(feed: DataFrame, *, rsd: float = 0.05) -> DataFrame:
     Both branches read the same current-orders exchange.
     """
     orders = with_parsed_times(
-        current_orders(feed, ["customer_id", "department", "product", "amount", "order_ts"])
+        current_orders(feed, ["customer_id", "department", "product", "amount", "order_ts"], deduplicated=deduplicated)
     ).select(
         "department",
         "customer_id",
@@ -333,9 +341,9 @@ def department_kpis(feed: DataFrame, *, rsd: float = 0.05) -> DataFrame:
     ).orderBy(F.col("total_revenue").desc_nulls_last(), F.col("department").asc_nulls_first())
 
 
-def revenue_reconciliation(feed: DataFrame, *, rsd: float = 0.05) -> DataFrame:
+def revenue_reconciliation(feed: DataFrame, *, rsd: float = 0.05, deduplicated: bool = False) -> DataFrame:
     """One row: total revenue against distinct-amount revenue, with counts."""
-    cur = current_orders(feed, ["customer_id", "amount"])
+    cur = current_orders(feed, ["customer_id", "amount"], deduplicated=deduplicated)
     return cur.agg(
         round_half_up(F.sum(money("amount")), 2).alias("total_rev"),
         round_half_up(F.sum_distinct(money("amount")), 2).alias("distinct_rev"),
@@ -393,8 +401,8 @@ def order_hour_profile(feed: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def _entity_rankings(feed: DataFrame, entity: str, label: str) -> DataFrame:
-    cur = current_orders(feed, ["department", entity, "amount"])
+def _entity_rankings(feed: DataFrame, entity: str, label: str, deduplicated: bool = False) -> DataFrame:
+    cur = current_orders(feed, ["department", entity, "amount"], deduplicated=deduplicated)
     per_entity = cur.groupBy("department", entity).agg(
         F.round(_money_total(), 2).alias("revenue_dec"),
         F.count(F.lit(1)).alias(f"{label}_orders"),
@@ -422,9 +430,9 @@ def _entity_rankings(feed: DataFrame, entity: str, label: str) -> DataFrame:
     )
 
 
-def rep_rankings(feed: DataFrame) -> DataFrame:
+def rep_rankings(feed: DataFrame, *, deduplicated: bool = False) -> DataFrame:
     """Sales reps ranked by revenue within each department."""
-    return _entity_rankings(feed, "rep_name", "rep")
+    return _entity_rankings(feed, "rep_name", "rep", deduplicated)
 
 
 def product_rankings(feed: DataFrame) -> DataFrame:
@@ -484,18 +492,18 @@ def customer_order_span(feed: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def _daily_revenue(feed: DataFrame, keys: list[str]) -> DataFrame:
-    typed = typed_current_orders(feed, [*keys, "amount", "order_ts"]).where(F.col("order_date").isNotNull())
+def _daily_revenue(feed: DataFrame, keys: list[str], deduplicated: bool = False) -> DataFrame:
+    typed = typed_current_orders(feed, [*keys, "amount", "order_ts"], deduplicated=deduplicated).where(F.col("order_date").isNotNull())
     return typed.groupBy(*keys, "order_date").agg(F.round(_money_total(), 2).alias("daily_dec"))
 
 
-def daily_revenue_trend(feed: DataFrame) -> DataFrame:
+def daily_revenue_trend(feed: DataFrame, *, deduplicated: bool = False) -> DataFrame:
     """Daily revenue, running total and change from the previous day with orders.
 
     The running window covers one row per date, so it stays small.
     """
     trend = running_trend(
-        _daily_revenue(feed, []), "order_date", "daily_dec", prev_col="prev_dec", change_col="change_dec"
+        _daily_revenue(feed, [], deduplicated), "order_date", "daily_dec", prev_col="prev_dec", change_col="change_dec"
     )
     return trend.select(
         "order_date",
