@@ -24,11 +24,6 @@ from tabulon.sources.files import read_format, write_format
 from tabulon.sources.tables import read_table, table_path
 from tabulon.sources.workdir import new_work_dir
 
-# Declared schema of the raw order feed.
-FEED_SCHEMA = (
-    "order_id BIGINT, customer_id STRING, rep_name STRING, department STRING, product STRING, "
-    "amount DOUBLE, order_ts STRING, ship_ts STRING, delivered_ts STRING, feed_ts TIMESTAMP_NTZ"
-)
 
 SALES_ORDER_COLUMNS = (
     "order_id",
@@ -100,7 +95,7 @@ def orders_ingest(spark: SparkSession, feed_path: str, out_dir: str) -> DataFram
     failing column; the rest go typed to ``<out_dir>/orders``.  Both tables
     are overwritten, so a rerun leaves the same tables.
     """
-    feed = spark.read.schema(FEED_SCHEMA).parquet(feed_path)
+    feed = spark.read.schema(orders.FEED_SCHEMA).parquet(feed_path)
     current_path = f"{out_dir}/current_orders"
     _publish(orders.current_orders(feed), current_path)
     current = spark.read.parquet(current_path)

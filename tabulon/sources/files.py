@@ -23,9 +23,12 @@ SAVE_MODES = ("overwrite", "append", "ignore", "error", "errorifexists")
 CSV_KEEP_TEXT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One ``value`` row per line; empty lines give the empty string."""
-    return spark.read.text(path)
+def read_text_lines(spark: SparkSession, path: str, *, line_sep: str = "\n") -> DataFrame:
+    """One ``value`` row per line; empty lines give the empty string.
+
+    Only ``line_sep`` ends a line, so a carriage return stays in the text.
+    """
+    return spark.read.text(path, lineSep=line_sep)
 
 
 def read_csv_raw(spark: SparkSession, path: str, *, sep: str = ",") -> DataFrame:
