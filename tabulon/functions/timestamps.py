@@ -3,8 +3,8 @@
 Timestamps in the order feed are zone-less text of the form
 ``yyyy-MM-dd HH:mm:ss``.  They are parsed into ``TIMESTAMP_NTZ`` so that no
 session time zone ever shifts them: a strict regular expression admits only
-that exact shape, and ``try_make_timestamp_ntz`` rejects impossible dates
-(30 February, hour 24) with NULL instead of failing the query under ANSI mode.
+that exact shape, and ``try_cast`` rejects impossible dates (30 February,
+hour 24) with NULL instead of failing the query under ANSI mode.
 """
 
 from __future__ import annotations
@@ -24,17 +24,13 @@ def parse_wallclock(text: Column | str) -> Column:
     """Parse ``yyyy-MM-dd HH:mm:ss`` text into TIMESTAMP_NTZ, else NULL.
 
     Slashes, fractional seconds, padding, empty text and impossible dates all
-    give NULL.  The result does not depend on ``spark.sql.session.timeZone``.
+    give NULL.  The regular expression admits only the exact shape; the
+    ``try_cast`` then uses Spark's fast built-in timestamp parser, which
+    rejects impossible dates and hours.  The result does not depend on
+    ``spark.sql.session.timeZone``.
     """
     c = _col(text)
-
-    def part(start: int, length: int) -> Column:
-        return F.substring(c, start, length).cast("int")
-
-    return F.when(
-        c.rlike(WALLCLOCK_PATTERN),
-        F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2)),
-    )
+    return F.when(c.rlike(WALLCLOCK_PATTERN), c.try_cast("timestamp_ntz"))
 
 
 def is_wallclock(text: Column | str) -> Column:
