@@ -14,6 +14,7 @@ Thin conventions over ``DataFrameReader`` / ``DataFrameWriter``:
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 FORMATS = ("csv", "parquet", "orc", "json", "text")
@@ -104,9 +105,31 @@ def convert_format(
     return read_format(spark, dst, dst_fmt, schema)
 
 
+def row_fingerprint(df: DataFrame) -> tuple:
+    """An order-insensitive fingerprint of the rows of ``df``, in one scan.
+
+    Row count, plus the sum and the xor of a 64-bit hash of every row.  Each
+    value is hashed together with its NULL flag, so the position of NULLs
+    counts.  No shuffle: every task folds its rows and one row comes back.
+    """
+    parts = []
+    for c in df.columns:
+        parts += [F.col(f"`{c}`"), F.col(f"`{c}`").isNull()]
+    h = F.xxhash64(*parts)
+    row = df.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(h.cast("decimal(38,0)")).alias("total"),
+        F.bit_xor(h).alias("xor"),
+    ).first()
+    return (row["n"], row["total"], row["xor"])
+
+
 def same_rows(left: DataFrame, right: DataFrame) -> bool:
-    """True when both hold the same multiset of rows (names and types aside).
+    """True when both hold the same multiset of rows (same column order and types).
 
-    Runs two ``exceptAll`` anti-joins, each a shuffle of both sides.
+    Compares ``row_fingerprint`` of both sides: two scans, no shuffle, so it
+    stays cheap on very large copies.
     """
-    return left.exceptAll(right).isEmpty() and right.exceptAll(left).isEmpty()
+    if left.dtypes != right.dtypes:
+        return False
+    return row_fingerprint(left) == row_fingerprint(right)

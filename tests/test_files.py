@@ -143,3 +143,13 @@ def test_csv_reader_keeps_text_and_binds_by_position(spark, tmp_path):
     assert typed[3]["Country"] is None and typed[3]["WorldRegion"] == "NA"
     raw = files.read_csv_raw(spark, str(path)).where(F.col("_c0") == "1").first()
     assert raw["_c1"] == "00704" and raw["_c16"] is None
+
+
+def test_fingerprint_sees_multiplicity_and_null_position(spark):
+    a = spark.createDataFrame([(1, None, "x"), (1, None, "x"), (2, "y", None)], "a int, b string, c string")
+    same = spark.createDataFrame([(2, "y", None), (1, None, "x"), (1, None, "x")], "a int, b string, c string")
+    once = spark.createDataFrame([(1, None, "x"), (2, "y", None)], "a int, b string, c string")
+    moved = spark.createDataFrame([(1, "x", None), (1, None, "x"), (2, "y", None)], "a int, b string, c string")
+    assert files.same_rows(a, same)
+    assert not files.same_rows(a, once)
+    assert not files.same_rows(a, moved)
