@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.functions.numbers import money, round_half_up
+from tabulon.functions.sketches import distinct_estimate
 from tabulon.functions.timestamps import (
     calendar_columns,
     next_sunday,
@@ -301,7 +302,7 @@ def department_kpis(feed: DataFrame, *, rsd: float = 0.05, deduplicated: bool =
         F.stddev_samp("amount").alias("stddev_raw"),
         F.var_samp("amount").alias("variance_raw"),
         F.skewness("amount").alias("skewness_raw"),
-        F.approx_count_distinct("customer_id", rsd).alias("approx_unique_cust"),
+        distinct_estimate("customer_id", rsd).alias("approx_unique_cust"),
         F.sum_distinct("amount_dec").alias("distinct_dec"),
     )
     per_product = (
@@ -353,7 +354,7 @@ def revenue_reconciliation(feed: DataFrame, *, rsd: float = 0.05, deduplicated:
     return cur.agg(
         round_half_up(F.sum(money("amount")), 2).alias("total_rev"),
         round_half_up(F.sum_distinct(money("amount")), 2).alias("distinct_rev"),
-        F.approx_count_distinct("customer_id", rsd).alias("approx_custs"),
+        distinct_estimate("customer_id", rsd).alias("approx_custs"),
         F.count(F.lit(1)).alias("total_orders"),
     )
 
@@ -373,13 +374,13 @@ def monthly_department_revenue(feed: DataFrame) -> DataFrame:
 
 
 def approx_customers_by_department(feed: DataFrame, rsd: float = 0.05) -> DataFrame:
-    """HyperLogLog++ estimate of distinct customers per department and month."""
+    """Estimated distinct customers per department and month (exact for small groups)."""
     typed = typed_current_orders(feed, ["department", "customer_id", "order_ts"]).where(
         F.col("order_ts").isNotNull()
     )
     return typed.groupBy(
         "department", F.year("order_ts").alias("order_year"), F.month("order_ts").alias("order_month")
-    ).agg(F.approx_count_distinct("customer_id", rsd).alias("approx_customers"))
+    ).agg(distinct_estimate("customer_id", rsd).alias("approx_customers"))
 
 
 def weekly_revenue_by_next_sunday(feed: DataFrame) -> DataFrame:

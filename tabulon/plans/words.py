@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulon.functions.sketches import distinct_estimate
 from tabulon.functions.text import split_tokens
 from tabulon.operators.ranking import top_k_with_ties
 from tabulon.sources.tables import read_table
@@ -79,9 +80,9 @@ def top_words_with_ties(lines: DataFrame, k: int = 20) -> DataFrame:
 
 
 def approx_distinct_words(lines: DataFrame, rsd: float = 0.05) -> DataFrame:
-    """HyperLogLog++ estimate of distinct tokens, with the exact token total."""
+    """Estimated distinct tokens, with the exact token total."""
     return tokens(lines).agg(
-        F.approx_count_distinct("word", rsd).alias("approx_distinct_words"),
+        distinct_estimate("word", rsd).alias("approx_distinct_words"),
         F.count(F.lit(1)).alias("exact_tokens"),
     )
 

@@ -150,3 +150,9 @@ def test_kpi_plan_prunes_columns(spark, data_root):
     assert "rep_name" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
     assert df.where(F.col("total_orders") > 0).count() >= 1
+
+
+def test_small_groups_estimate_exactly(spark):
+    rows = [(i, f"C{i % 7}", "Ann", f"D{i % 5}", "p", 1.0, "2024-03-01 08:00:00", None, None, T0) for i in range(200)]
+    got = orders.approx_customers_by_department(_feed(spark, rows)).collect()
+    assert len(got) == 5 and all(r["approx_customers"] == 7 for r in got)
