@@ -27,8 +27,8 @@ stats AS (
            round(CASE WHEN count(amount) > 2 THEN skewness(amount) * (count(amount) - 2) / sqrt(count(amount) * (count(amount) - 1))
                       WHEN count(amount) = 2 AND min(amount) <> max(amount) THEN 0.0 END, 4) AS skewness_amount,
            count(DISTINCT customer_id) AS approx_unique_cust,
-           arg_min(product, (order_ts, order_id)) FILTER (WHERE product IS NOT NULL AND order_ts IS NOT NULL) AS first_product_seen,
-           arg_max(product, (order_ts, order_id)) FILTER (WHERE product IS NOT NULL AND order_ts IS NOT NULL) AS last_product_seen,
+           arg_min(product, (order_ts, product)) FILTER (WHERE product IS NOT NULL AND order_ts IS NOT NULL) AS first_product_seen,
+           arg_max(product, (order_ts, product)) FILTER (WHERE product IS NOT NULL AND order_ts IS NOT NULL) AS last_product_seen,
            coalesce(list_sort(list(DISTINCT product) FILTER (WHERE product IS NOT NULL)), []::VARCHAR[]) AS product_catalogue,
            coalesce(list_sort(list(product) FILTER (WHERE product IS NOT NULL)), []::VARCHAR[]) AS all_orders_products,
            round(sum(DISTINCT CAST(amount AS DECIMAL(20, 2))), 2)::DOUBLE AS revenue_distinct_amounts

@@ -279,8 +279,11 @@ def department_kpis(feed: DataFrame, *, rsd: float = 0.05, deduplicated: bool =
     each product once per department rather than every order; the list with
     repeats is expanded from those counts.  ``first_product_seen`` and
     ``last_product_seen`` are the products of the department's earliest and
-    latest orders by (order time, order_id) among orders with a product.
-    Both branches read the same current-orders exchange.
+    latest orders by order time (ties broken by product name) among orders
+    with a product.  The per-product step keeps only fixed-width buffers
+    (count, min and max time), so it stays a hash aggregation; the pick of
+    first and last product runs on the reduced rows.  Both branches read the
+    same current-orders exchange.
     """
     orders = with_parsed_times(
         current_orders(feed, ["customer_id", "department", "product", "amount", "order_ts"], deduplicated=deduplicated)
@@ -290,7 +293,7 @@ def department_kpis(feed: DataFrame, *, rsd: float = 0.05, deduplicated: bool =
         "product",
         "amount",
         money("amount").alias("amount_dec"),
-        F.when(F.col("order_ts").isNotNull(), F.struct("order_ts", "order_id")).alias("order_key"),
+        "order_ts",
     )
     stats = orders.groupBy("department").agg(
         F.count(F.lit(1)).alias("total_orders"),
@@ -310,14 +313,18 @@ def department_kpis(feed: DataFrame, *, rsd: float = 0.05, deduplicated: bool =
         .groupBy("department", "product")
         .agg(
             F.count(F.lit(1)).alias("n"),
-            F.min("order_key").alias("first_key"),
-            F.max("order_key").alias("last_key"),
+            F.min("order_ts").alias("first_ts"),
+            F.max("order_ts").alias("last_ts"),
         )
     )
     products = per_product.groupBy(F.col("department").alias("product_department")).agg(
         F.count(F.lit(1)).alias("unique_products"),
-        F.min_by("product", "first_key").alias("first_product_seen"),
-        F.max_by("product", "last_key").alias("last_product_seen"),
+        F.min_by("product", F.when(F.col("first_ts").isNotNull(), F.struct("first_ts", "product"))).alias(
+            "first_product_seen"
+        ),
+        F.max_by("product", F.when(F.col("last_ts").isNotNull(), F.struct("last_ts", "product"))).alias(
+            "last_product_seen"
+        ),
         F.sort_array(F.collect_list(F.struct("product", "n"))).alias("pairs"),
     )
     joined = stats.join(
