@@ -1,23 +1,16 @@
 """Streaming ingest of the order feed into the keyed order table.
 
 Every micro-batch is merged into the order table keyed by ``order_id``
-(newer ``feed_ts`` wins).  Derived totals (daily revenue, department KPIs)
-are refreshed after each merge from the current order table and written as
-a snapshot per batch id, so an order whose later version changes its date or
-department moves between groups, and late records, however late, update
-their group.  Snapshots are tiny (one row per date or department); reading
-takes the newest one.
+(newer ``feed_ts`` wins), however late a record arrives.  Totals over the
+current orders are kept by ``tabulon.streaming.changes``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tabulon.functions.numbers import money, round_half_up
-from tabulon.functions.timestamps import parse_wallclock
-from tabulon.operators.keyed_table import SEGMENT_COLUMN, merge_into_keyed_table, read_keyed_table
+from tabulon.operators.keyed_table import merge_into_keyed_table, read_keyed_table
 from tabulon.plans.orders import FEED_SCHEMA
 
 
@@ -26,57 +19,21 @@ def read_order_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_keyed_table(spark, table_dir, "order_id", "feed_ts")
 
 
-def daily_revenue_totals(current: DataFrame) -> DataFrame:
-    """Revenue and orders per order date over already-current orders."""
-    dated = current.select(F.to_date(parse_wallclock("order_ts")).alias("order_date"), "amount").where(
-        F.col("order_date").isNotNull()
-    )
-    return dated.groupBy("order_date").agg(
-        round_half_up(F.sum(money("amount")), 2).alias("daily_revenue"),
-        F.count(F.lit(1)).alias("orders"),
-    )
-
-
-def department_totals(current: DataFrame) -> DataFrame:
-    """Orders, revenue and distinct customers per department over already-current orders."""
-    return current.groupBy("department").agg(
-        F.count(F.lit(1)).alias("total_orders"),
-        round_half_up(F.sum(money("amount")), 2).alias("total_revenue"),
-        F.count_distinct("customer_id").alias("unique_customers"),
-    )
-
-
-DERIVED = {"daily": daily_revenue_totals, "departments": department_totals}
-
-
-def read_latest_snapshot(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """The newest snapshot of a derived table."""
-    snapshots = spark.read.parquet(snapshot_dir)
-    newest = snapshots.agg(F.max(F.col(SEGMENT_COLUMN).cast("bigint"))).first()[0]
-    return snapshots.where(F.col(SEGMENT_COLUMN).cast("bigint") == newest).drop(SEGMENT_COLUMN)
-
-
 def start_order_ingest(
     spark: SparkSession,
     source_dir: str,
     table_dir: str,
     checkpoint_dir: str,
     *,
-    derived_dirs: dict[str, str] | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start streaming the feed files of ``source_dir`` into the order table.
 
-    ``derived_dirs`` maps ``daily`` and/or ``departments`` to folders that
-    receive a refreshed snapshot after every merged batch.  With
-    ``available_now`` the query processes what is there and stops; otherwise
-    it keeps polling for new files.
+    Each micro-batch is merged as one segment (its latest row per order),
+    so a batch costs only its own size.  With ``available_now`` the query
+    processes what is there and stops; otherwise it keeps polling.
     """
-    derived_dirs = derived_dirs or {}
-    unknown = set(derived_dirs) - set(DERIVED)
-    if unknown:
-        raise ValueError(f"unknown derived tables: {sorted(unknown)}")
     reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -84,10 +41,6 @@ def start_order_ingest(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_into_keyed_table(batch, table_dir, "order_id", "feed_ts", batch_id)
-        if derived_dirs:
-            current = read_order_table(batch.sparkSession, table_dir)
-            for name, folder in derived_dirs.items():
-                DERIVED[name](current).write.mode("overwrite").parquet(f"{folder}/{SEGMENT_COLUMN}={batch_id}")
 
     writer = feed.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
