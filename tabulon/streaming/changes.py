@@ -96,16 +96,18 @@ def _fold(previous: DataFrame | None, deltas: DataFrame, key: str) -> DataFrame:
 
 
 def _snapshot_before(spark: SparkSession, folder: str, batch_id: int, schema: str) -> DataFrame | None:
-    """The newest snapshot written by a batch earlier than ``batch_id``."""
+    """The snapshot written by batch ``batch_id - 1``, if any.
+
+    Every batch writes its snapshots, and Spark starts batch N only after
+    batch N - 1 committed, so the previous snapshot is found by name
+    without scanning the folder.
+    """
+    if batch_id == 0:
+        return None
     try:
-        snaps = spark.read.schema(f"{schema}, {SNAPSHOT} BIGINT").parquet(folder)
+        return spark.read.schema(schema).parquet(f"{folder}/{SNAPSHOT}={batch_id - 1}")
     except AnalysisException:
         return None
-    earlier = snaps.where(F.col(SNAPSHOT) < batch_id)
-    newest = earlier.agg(F.max(SNAPSHOT)).first()[0]
-    if newest is None:
-        return None
-    return earlier.where(F.col(SNAPSHOT) == newest).drop(SNAPSHOT)
 
 
 _TOTALS_SCHEMA = {
