@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tabulon.plans import orders, reference_sql
+from tabulon.plans import feed_quality, orders, reference_sql
 from tests.oracle import assert_matches, duckdb_rows
 
 JOBS = {
@@ -156,3 +156,27 @@ def test_small_groups_estimate_exactly(spark):
     rows = [(i, f"C{i % 7}", "Ann", f"D{i % 5}", "p", 1.0, "2024-03-01 08:00:00", None, None, T0) for i in range(200)]
     got = orders.approx_customers_by_department(_feed(spark, rows)).collect()
     assert len(got) == 5 and all(r["approx_customers"] == 7 for r in got)
+
+
+FEED_QUALITY = {
+    "order_revisions": feed_quality.order_revisions_job,
+    "department_spelling_variants": feed_quality.department_spelling_variants_job,
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(FEED_QUALITY))
+def test_feed_quality_matches_reference_sql(spark, data_root, folder, name):
+    data_dir = os.path.join(data_root, folder)
+    assert_matches(FEED_QUALITY[name](spark, data_dir), data_dir, reference_sql(name))
+
+
+def test_revisions_ignore_identical_resends(spark):
+    rows = [
+        (1, "C1", "Ann", "Toys", "Kite", 1.0, "2024-03-01 08:00:00", None, None, T0),
+        (1, "C1", "Ann", "Toys", "Kite", 1.0, "2024-03-01 08:00:00", None, None, T0),
+        (2, "C1", "Ann", "Toys", "Kite", 1.0, "2024-03-01 08:00:00", None, None, T0),
+        (2, "C1", "Ann", "Toys", "Kite", 1.0, "2024-03-01 08:00:00", "2024-03-02 08:00:00", None, T0 + dt.timedelta(days=1)),
+    ]
+    got = feed_quality.order_revisions(_feed(spark, rows)).collect()
+    assert [(r["order_id"], r["records"], r["versions"], r["changed_fields"]) for r in got] == [(2, 2, 2, ["ship_ts"])]
