@@ -82,3 +82,36 @@ def neighbour_rankings(
             gap_col: F.col(value) - F.max(value).over(whole),
         }
     )
+
+
+def global_dense_rank(
+    df: DataFrame, value: str, rank_col: str = "rank", *, partitions: int | None = None
+) -> DataFrame:
+    """Dense rank by ``value`` descending over the whole table, without one big task.
+
+    The distinct values are range-partitioned in descending order and ranked
+    locally within each partition; each partition's offset is the number of
+    distinct values in the partitions before it.  The offsets table has one
+    row per partition, so broadcasting it is bounded by ``partitions``.  The
+    ranks are then joined back to the rows by value (adaptive execution
+    splits a value shared by very many rows).  NULL values rank after all
+    others, as ``dense_rank`` with NULLs last would.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    values = df.select(F.col(value).alias("_value")).where(F.col("_value").isNotNull()).distinct()
+    ranged = values.repartitionByRange(n, F.col("_value").desc()).withColumn("_part", F.spark_partition_id())
+    local = ranged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(F.col("_value").desc()))
+    )
+    counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    ranks = local.join(F.broadcast(offsets), "_part").select(
+        F.col("_value"), (F.col("_offset") + F.col("_local")).cast("int").alias(rank_col)
+    )
+    distinct_values = counts.agg(F.sum("_n")).first()[0] or 0
+    joined = df.join(ranks, df[value] == ranks["_value"], "left").drop("_value")
+    return joined.withColumn(
+        rank_col, F.when(F.col(value).isNull(), F.lit(distinct_values + 1)).otherwise(F.col(rank_col)).cast("int")
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.functions.numbers import decimal_text, int_text
-from tabulon.operators.ranking import dense_rank_desc, top_k_with_ties
+from tabulon.operators.ranking import global_dense_rank, top_k_with_ties
 from tabulon.sources.tables import read_table
 
 CASES_TABLE = "case_clusters"
@@ -76,10 +76,11 @@ def top_case_provinces(cases: DataFrame, k: int = 2) -> DataFrame:
 def case_rank_all(cases: DataFrame) -> DataFrame:
     """Dense rank of every (province, city) pair by total, over the whole table.
 
-    The ranking window sees one row per pair, not per case.
+    Ranked with ``global_dense_rank``: distinct totals are ranked in parallel
+    ranges, so no single task has to hold every pair.
     """
     totals = _totals(clean_cases(cases).select("province", "city", "confirmed"), ["province", "city"])
-    return totals.withColumn("case_rank", dense_rank_desc("TotalConfirmed").cast("int"))
+    return global_dense_rank(totals, "TotalConfirmed", "case_rank")
 
 
 def province_hotspots(cases: DataFrame, province: str = DEFAULT_PROVINCE, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:

@@ -119,3 +119,16 @@ def test_people_missing_values_and_stats(spark):
     assert dict(bound.dtypes)["salary"] == "int"
     nested = people.people_nested(df).where(F.col("person_id") == 1).first()
     assert nested["name"]["firstname"] == "Jen " and nested["name"]["middlename"] == ""
+
+
+def test_global_dense_rank_matches_a_single_window(spark):
+    from pyspark.sql import Window
+
+    from tabulon.operators.ranking import global_dense_rank
+
+    rows = [(i, (i * 37) % 101 if i % 13 else None) for i in range(2000)]
+    df = spark.createDataFrame(rows, "id int, v int")
+    got = {r["id"]: r["rk"] for r in global_dense_rank(df, "v", "rk", partitions=7).collect()}
+    w = Window.orderBy(F.col("v").desc_nulls_last())
+    want = {r["id"]: r["rk"] for r in df.withColumn("rk", F.dense_rank().over(w)).collect()}
+    assert got == want
