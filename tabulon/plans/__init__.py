@@ -11,12 +11,12 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def result_sql(name: str) -> str:
     """The DuckDB statement stating the result of job ``name``."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
-def reference_sql_names() -> list[str]:
+def result_sql_names() -> list[str]:
     """Names of all jobs that have a DuckDB statement."""
     return sorted(
         p.name[: -len(".sql")] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql")

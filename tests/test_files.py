@@ -9,7 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tabulon.plans import formats, reference_sql, reports, zipcodes
+from tabulon.plans import formats, result_sql, reports, zipcodes
 from tabulon.sources import files
 from tests.oracle import assert_matches, duckdb_rows
 
@@ -24,9 +24,9 @@ BATCH_JOBS = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(BATCH_JOBS))
-def test_batch_jobs_match_reference_sql(spark, data_root, folder, name):
+def test_batch_jobs_match_result_sql(spark, data_root, folder, name):
     data_dir = os.path.join(data_root, folder)
-    assert_matches(BATCH_JOBS[name](spark, data_dir), data_dir, reference_sql(name))
+    assert_matches(BATCH_JOBS[name](spark, data_dir), data_dir, result_sql(name))
 
 
 def test_orders_ingest_splits_every_current_order_once(spark, data_root, tmp_path):

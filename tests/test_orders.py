@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tabulon.plans import feed_quality, orders, reference_sql
+from tabulon.plans import feed_quality, orders, result_sql
 from tests.oracle import assert_matches, duckdb_rows
 
 JOBS = {
@@ -43,17 +43,17 @@ ESTIMATES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_matches_reference_sql(spark, data_root, folder, name):
+def test_matches_result_sql(spark, data_root, folder, name):
     data_dir = os.path.join(data_root, folder)
     df = JOBS[name](spark, data_dir)
-    assert_matches(df, data_dir, reference_sql(name), skip=ESTIMATES.get(name, ()))
+    assert_matches(df, data_dir, result_sql(name), skip=ESTIMATES.get(name, ()))
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_customer_estimates_within_error(spark, data_root, folder):
     data_dir = os.path.join(data_root, folder)
     df = orders.approx_customers_by_department_job(spark, data_dir)
-    _, exact = duckdb_rows(data_dir, reference_sql("approx_customers_by_department"))
+    _, exact = duckdb_rows(data_dir, result_sql("approx_customers_by_department"))
     exact_by_key = {(r[0], r[1], r[2]): r[3] for r in exact}
     got = {(r[0], r[1], r[2]): r[3] for r in df.collect()}
     assert got.keys() == exact_by_key.keys()
@@ -166,9 +166,9 @@ FEED_QUALITY = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(FEED_QUALITY))
-def test_feed_quality_matches_reference_sql(spark, data_root, folder, name):
+def test_feed_quality_matches_result_sql(spark, data_root, folder, name):
     data_dir = os.path.join(data_root, folder)
-    assert_matches(FEED_QUALITY[name](spark, data_dir), data_dir, reference_sql(name))
+    assert_matches(FEED_QUALITY[name](spark, data_dir), data_dir, result_sql(name))
 
 
 def test_revisions_ignore_identical_resends(spark):

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from tabulon.plans import cases, clubs, people, reference_sql, transactions, words
+from tabulon.plans import cases, clubs, people, result_sql, transactions, words
 from tests.oracle import assert_matches, duckdb_rows
 
 JOBS = {
@@ -46,16 +46,16 @@ JOBS = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_matches_reference_sql(spark, data_root, folder, name):
+def test_matches_result_sql(spark, data_root, folder, name):
     data_dir = os.path.join(data_root, folder)
-    assert_matches(JOBS[name](spark, data_dir), data_dir, reference_sql(name))
+    assert_matches(JOBS[name](spark, data_dir), data_dir, result_sql(name))
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_distinct_word_estimate(spark, data_root, folder):
     data_dir = os.path.join(data_root, folder)
     got = words.approx_distinct_words_job(spark, data_dir).first()
-    _, exact = duckdb_rows(data_dir, reference_sql("approx_distinct_words"))
+    _, exact = duckdb_rows(data_dir, result_sql("approx_distinct_words"))
     n, tokens = exact[0]
     assert got["exact_tokens"] == tokens
     assert abs(got["approx_distinct_words"] - n) <= 0.15 * n
