@@ -41,14 +41,38 @@ def top_k_with_ties(
     """Rows whose value is among the k highest distinct values, ties included.
 
     Adds ``rank_col`` (int, dense rank descending, NULLs last).  More than k
-    rows come back when values tie.
+    rows come back when values tie.  Within Spark's group-limit threshold the
+    filtered window runs as a per-task top-k; above it, a global ranking
+    takes the k highest distinct values with an ordered limit instead, so
+    no task ever holds the whole table.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
+    threshold = int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
+    if partition_by is None and k > threshold:
+        return _top_k_distinct_values(df, value, k, rank_col)
     ranked = df.withColumn(rank_col, dense_rank_desc(value, partition_by).cast("int"))
     return ranked.where(F.col(rank_col) <= k)
 
 
+def _top_k_distinct_values(df: DataFrame, value: str, k: int, rank_col: str) -> DataFrame:
+    """Global top-k with ties for large k: rank the k highest distinct values only."""
+    top = (
+        df.select(F.col(value).alias("_top_value"))
+        .where(F.col("_top_value").isNotNull())
+        .distinct()
+        .orderBy(F.col("_top_value").desc())
+        .limit(k)
+    )
+    ranked = top.withColumn(rank_col, F.dense_rank().over(Window.orderBy(F.col("_top_value").desc())).cast("int"))
+    hits = df.join(ranked, df[value] == ranked["_top_value"]).drop("_top_value")
+    found = ranked.count()
+    if found < k:
+        nulls = df.where(F.col(value).isNull()).withColumn(rank_col, F.lit(found + 1).cast("int"))
+        hits = hits.unionByName(nulls)
+    return hits
+
+
 def neighbour_rankings(
     df: DataFrame,
     partition_by: str,

@@ -132,3 +132,17 @@ def test_global_dense_rank_matches_a_single_window(spark):
     w = Window.orderBy(F.col("v").desc_nulls_last())
     want = {r["id"]: r["rk"] for r in df.withColumn("rk", F.dense_rank().over(w)).collect()}
     assert got == want
+
+
+def test_top_k_beyond_the_group_limit_threshold(spark):
+    from pyspark.sql import Window
+
+    from tabulon.operators.ranking import top_k_with_ties
+
+    rows = [(i, (i * 7919) % 3001 if i % 17 else None) for i in range(9000)]
+    df = spark.createDataFrame(rows, "id int, v int")
+    w = Window.orderBy(F.col("v").desc_nulls_last())
+    for k in (1500, 3001, 3002):
+        want = {r["id"]: r["rk"] for r in df.withColumn("rk", F.dense_rank().over(w)).where(F.col("rk") <= k).collect()}
+        got = {r["id"]: r["rk"] for r in top_k_with_ties(df, "v", k, rank_col="rk").collect()}
+        assert got == want, k
