@@ -66,7 +66,9 @@ def read_csv_with_schema(
     )
 
 
-def read_format(spark: SparkSession, path: str, fmt: str, schema: StructType | str | None = None) -> DataFrame:
+def read_format(
+    spark: SparkSession, path: str, fmt: str, schema: StructType | str | None = None, **options: str
+) -> DataFrame:
     """Read a dataset in one of ``FORMATS``, with an optional declared schema."""
     if fmt not in FORMATS:
         raise ValueError(f"unknown format {fmt!r}")
@@ -75,7 +77,7 @@ def read_format(spark: SparkSession, path: str, fmt: str, schema: StructType | s
         reader = reader.schema(schema)
     if fmt == "csv":
         reader = reader.options(**CSV_KEEP_TEXT)
-    return reader.load(path)
+    return reader.options(**options).load(path)
 
 
 def write_format(df: DataFrame, path: str, fmt: str, mode: str = "errorifexists", **options: str) -> None:

@@ -153,3 +153,13 @@ def test_fingerprint_sees_multiplicity_and_null_position(spark):
     assert files.same_rows(a, same)
     assert not files.same_rows(a, once)
     assert not files.same_rows(a, moved)
+
+
+def test_publish_flattens_nested_columns_for_csv(spark, data_root, tmp_path):
+    from tabulon.plans import orders
+
+    feed = orders.read_feed(spark, os.path.join(data_root, "sf0.001"))
+    listing = formats.publish_reports(spark, {"kpis": orders.department_kpis(feed)}, str(tmp_path), fmt="csv")
+    row = listing.first()
+    back = spark.read.csv(row["path"], header=True)
+    assert row["rows"] == back.count() and back.first()["product_catalogue"].startswith("[")
