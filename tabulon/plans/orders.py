@@ -271,7 +271,9 @@ def first_orders(feed: DataFrame, n: int = 5) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def department_kpis(feed: DataFrame, *, rsd: float = 0.05, deduplicated: bool = False) -> DataFrame:
+def department_kpis(
+    feed: DataFrame, *, rsd: float = 0.05, deduplicated: bool = False, with_order_list: bool = True
+) -> DataFrame:
     """Seventeen order measures per department, highest revenue first.
 
     Scalar measures come from one aggregation.  The product arrays are built
@@ -280,7 +282,9 @@ def department_kpis(feed: DataFrame, *, rsd: float = 0.05, deduplicated: bool =
     repeats is expanded from those counts.  ``first_product_seen`` and
     ``last_product_seen`` are the products of the department's earliest and
     latest orders by order time (ties broken by product name) among orders
-    with a product.  The per-product step keeps only fixed-width buffers
+    with a product.  ``all_orders_products`` is as long as the department's
+    order count; pass ``with_order_list=False`` to leave it NULL on very large
+    feeds.  The per-product step keeps only fixed-width buffers
     (count, min and max time), so it stays a hash aggregation; the pick of
     first and last product runs on the reduced rows.  Both branches read the
     same current-orders exchange.
@@ -348,8 +352,12 @@ def department_kpis(feed: DataFrame, *, rsd: float = 0.05, deduplicated: bool =
         "first_product_seen",
         "last_product_seen",
         F.coalesce(F.transform("pairs", lambda p: p["product"]), empty).alias("product_catalogue"),
-        F.coalesce(
-            F.flatten(F.transform("pairs", lambda p: F.array_repeat(p["product"], p["n"].cast("int")))), empty
+        (
+            F.coalesce(
+                F.flatten(F.transform("pairs", lambda p: F.array_repeat(p["product"], p["n"].cast("int")))), empty
+            )
+            if with_order_list
+            else F.lit(None).cast("array<string>")
         ).alias("all_orders_products"),
         round_half_up("distinct_dec", 2).alias("revenue_distinct_amounts"),
     ).orderBy(F.col("total_revenue").desc_nulls_last(), F.col("department").asc_nulls_first())

@@ -180,3 +180,9 @@ def test_revisions_ignore_identical_resends(spark):
     ]
     got = feed_quality.order_revisions(_feed(spark, rows)).collect()
     assert [(r["order_id"], r["records"], r["versions"], r["changed_fields"]) for r in got] == [(2, 2, 2, ["ship_ts"])]
+
+
+def test_kpis_can_leave_out_the_order_list(spark, data_root):
+    feed = orders.read_feed(spark, os.path.join(data_root, "sf0.001"))
+    rows = orders.department_kpis(feed, with_order_list=False).collect()
+    assert rows and all(r["all_orders_products"] is None for r in rows)

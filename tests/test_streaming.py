@@ -69,3 +69,18 @@ def test_word_counts_survive_a_restart(spark, tmp_path):
     start_word_count_stream(spark, landing, table, ck).awaitTermination()
     got = {r["word"]: r["count"] for r in read_word_counts(spark, table).collect()}
     assert got == {"a": 3, "b": 1, "": 2}
+
+
+def test_compacted_keyed_table_reads_the_same(spark, tmp_path):
+    from tabulon.operators.keyed_table import compact_keyed_table
+
+    table, compacted = str(tmp_path / "t"), str(tmp_path / "c")
+    rows = [_row(i % 5, "Toys", "C1", float(i), None, i) for i in range(20)]
+    for label in range(4):
+        merge_into_keyed_table(
+            spark.createDataFrame(rows[label * 5:(label + 1) * 5], FEED_SCHEMA), table, "order_id", "feed_ts", label
+        )
+    compact_keyed_table(spark, table, compacted, "order_id", "feed_ts")
+    before = sorted(map(tuple, read_keyed_table(spark, table, "order_id", "feed_ts").collect()))
+    after = sorted(map(tuple, read_keyed_table(spark, compacted, "order_id", "feed_ts").collect()))
+    assert before == after and len(after) == 5
