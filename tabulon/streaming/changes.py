@@ -15,10 +15,10 @@ totals tables, with work per micro-batch proportional to the batch:
    the old version and +1 for the new one; an older or identical record
    emits nothing.
 3. The signed changes are written to a change log (cutting lineage), then
-   aggregated per day and per department and added
-   to the previous snapshot of those totals (tiny tables); per (department,
-   customer) deltas are appended to a log, from which distinct customers are
-   counted as pairs whose summed multiplicity is positive.
+   aggregated per day and per department and added to the previous batch's
+   totals (tiny tables).  Per (department, customer) deltas are kept with
+   them; distinct customers are counted as pairs whose summed multiplicity
+   is positive.
 
 Every write of batch ``N`` goes to a folder named after ``N`` and reads only
 snapshots of earlier batches, so a batch re-run after a failure rewrites the
@@ -95,52 +95,70 @@ def _fold(previous: DataFrame | None, deltas: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _snapshot_before(spark: SparkSession, folder: str, batch_id: int, schema: str) -> DataFrame | None:
-    """The snapshot written by batch ``batch_id - 1``, if any.
+_TOTALS_KEY = {"daily": "order_date", "department": "department"}
 
-    Every batch writes its snapshots, and Spark starts batch N only after
-    batch N - 1 committed, so the previous snapshot is found by name
-    without scanning the folder.
+# One table holds both totals (kind daily / department) and the per-batch
+# (department, customer) deltas (kind pair), so a batch writes it in one job.
+STATE_SCHEMA = (
+    "kind STRING, order_date DATE, department STRING, customer_id STRING, "
+    "orders BIGINT, revenue DECIMAL(38,2), amounts BIGINT, delta BIGINT"
+)
+_STATE_COLUMNS = ("kind", "order_date", "department", "customer_id", "orders", "revenue", "amounts", "delta")
+
+
+def _previous_state(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
+    """The state written by batch ``batch_id - 1``, if any.
+
+    Every batch writes its state, and Spark starts batch N only after batch
+    N - 1 committed, so the previous state is found by name without
+    scanning the folder.
     """
     if batch_id == 0:
         return None
     try:
-        return spark.read.schema(schema).parquet(f"{folder}/{SNAPSHOT}={batch_id - 1}")
+        return spark.read.schema(STATE_SCHEMA).parquet(f"{folder}/{SNAPSHOT}={batch_id - 1}")
     except AnalysisException:
         return None
 
 
-_TOTALS_SCHEMA = {
-    "daily": "order_date DATE, orders BIGINT, revenue DECIMAL(38,2), amounts BIGINT",
-    "departments": "department STRING, orders BIGINT, revenue DECIMAL(38,2), amounts BIGINT",
-}
-_TOTALS_KEY = {"daily": "order_date", "departments": "department"}
+def _as_state(df: DataFrame, kind: str) -> DataFrame:
+    present = set(df.columns)
+    types = dict(f.split(" ", 1) for f in STATE_SCHEMA.split(", "))
+    return df.select(
+        *[
+            (F.lit(kind) if c == "kind" else F.col(c) if c in present else F.lit(None)).cast(types[c]).alias(c)
+            for c in _STATE_COLUMNS
+        ]
+    )
 
 
 def apply_changes(spark: SparkSession, touched: DataFrame, batch_id: int, out_dir: str) -> None:
-    """Fold one micro-batch of touched orders into the totals under ``out_dir``."""
+    """Fold one micro-batch of touched orders into the state under ``out_dir``.
+
+    Two jobs per batch: the signed changes are written to the change log
+    (running the stateful step once), then the folded totals and the
+    customer deltas are written together as the batch's state.
+    """
     change_dir = f"{out_dir}/changes/{SNAPSHOT}={batch_id}"
     signed_changes(touched).withColumn("order_date", F.to_date(parse_wallclock("order_ts"))).write.mode(
         "overwrite"
     ).parquet(change_dir)
     changes = spark.read.parquet(change_dir)
-    for name, key in _TOTALS_KEY.items():
-        rows = changes.where(F.col(key).isNotNull()) if name == "daily" else changes
-        previous = _snapshot_before(spark, f"{out_dir}/{name}", batch_id, _TOTALS_SCHEMA[name])
-        folded = _fold(previous, _deltas(rows, key), key).select(
-            key,
-            F.col("orders").cast("bigint").alias("orders"),
-            F.col("revenue").cast("decimal(38,2)").alias("revenue"),
-            F.col("amounts").cast("bigint").alias("amounts"),
-        )
-        folded.write.mode("overwrite").parquet(f"{out_dir}/{name}/{SNAPSHOT}={batch_id}")
+    previous = _previous_state(spark, f"{out_dir}/state", batch_id)
+    parts = []
+    for kind, key in _TOTALS_KEY.items():
+        rows = changes.where(F.col(key).isNotNull()) if kind == "daily" else changes
+        before = None if previous is None else previous.where(F.col("kind") == kind).select(key, "orders", "revenue", "amounts")
+        parts.append(_as_state(_fold(before, _deltas(rows, key), key), kind))
     pairs = (
         changes.where(F.col("customer_id").isNotNull())
         .groupBy("department", "customer_id")
-        .agg(F.sum("sign").cast("bigint").alias("delta"))
+        .agg(F.sum("sign").alias("delta"))
         .where(F.col("delta") != 0)
     )
-    pairs.write.mode("overwrite").parquet(f"{out_dir}/customer_deltas/{SNAPSHOT}={batch_id}")
+    parts.append(_as_state(pairs, "pair"))
+    state = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    state.write.mode("overwrite").parquet(f"{out_dir}/state/{SNAPSHOT}={batch_id}")
 
 
 def start_order_totals(
@@ -166,10 +184,14 @@ def start_order_totals(
     return writer.start()
 
 
-def _latest_totals(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    snaps = spark.read.schema(f"{_TOTALS_SCHEMA[name]}, {SNAPSHOT} BIGINT").parquet(f"{out_dir}/{name}")
-    newest = snaps.agg(F.max(SNAPSHOT)).first()[0]
-    return snaps.where(F.col(SNAPSHOT) == newest).where(F.col("orders") > 0)
+def _read_state(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.schema(f"{STATE_SCHEMA}, {SNAPSHOT} BIGINT").parquet(f"{out_dir}/state")
+
+
+def _latest_totals(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
+    state = _read_state(spark, out_dir)
+    newest = state.agg(F.max(SNAPSHOT)).first()[0]
+    return state.where((F.col(SNAPSHOT) == newest) & (F.col("kind") == kind) & (F.col("orders") > 0))
 
 
 def read_daily_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -188,10 +210,11 @@ def read_department_kpis(spark: SparkSession, out_dir: str) -> DataFrame:
     Distinct customers are the (department, customer) pairs whose summed
     deltas are positive; the join partner is one row per department.
     """
-    t = _latest_totals(spark, out_dir, "departments")
-    deltas = spark.read.parquet(f"{out_dir}/customer_deltas")
+    t = _latest_totals(spark, out_dir, "department")
     customers = (
-        deltas.groupBy("department", "customer_id")
+        _read_state(spark, out_dir)
+        .where(F.col("kind") == "pair")
+        .groupBy("department", "customer_id")
         .agg(F.sum("delta").alias("n"))
         .where(F.col("n") > 0)
         .groupBy(F.col("department").alias("customer_department"))
