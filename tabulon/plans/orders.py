@@ -226,9 +226,9 @@ def orders_quarantine(feed: DataFrame, *, deduplicated: bool = False) -> DataFra
     )
 
 
-def valid_orders(feed: DataFrame) -> DataFrame:
+def valid_orders(feed: DataFrame, *, deduplicated: bool = False) -> DataFrame:
     """Current orders whose timestamps all parse, typed; the complement of the quarantine."""
-    cur = current_orders(feed)
+    cur = current_orders(feed, deduplicated=deduplicated)
     ok = (
         parse_wallclock("order_ts").isNotNull()
         & (F.col("ship_ts").isNull() | parse_wallclock("ship_ts").isNotNull())

@@ -17,7 +17,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulon.functions.timestamps import parse_wallclock
 from tabulon.plans import cases, orders, transactions, words
 from tabulon.plans.formats import publish_reports
 from tabulon.sources.files import read_format, write_format
@@ -100,12 +99,7 @@ def orders_ingest(spark: SparkSession, feed_path: str, out_dir: str) -> DataFram
     _publish(orders.current_orders(feed), current_path)
     current = spark.read.parquet(current_path)
     _publish(orders.orders_quarantine(current, deduplicated=True), f"{out_dir}/quarantine")
-    ok = (
-        parse_wallclock("order_ts").isNotNull()
-        & (F.col("ship_ts").isNull() | parse_wallclock("ship_ts").isNotNull())
-        & (F.col("delivered_ts").isNull() | parse_wallclock("delivered_ts").isNotNull())
-    )
-    _publish(orders.with_parsed_times(current.where(ok)), f"{out_dir}/orders")
+    _publish(orders.valid_orders(current, deduplicated=True), f"{out_dir}/orders")
     return spark.read.parquet(f"{out_dir}/orders")
 
 
