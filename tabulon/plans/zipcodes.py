@@ -79,7 +79,7 @@ def zipcode_bad_fields(lines: DataFrame) -> DataFrame:
     parsed = lines.select(
         "line_no",
         field_count("value").alias("field_count"),
-        F.from_csv("value", _TEXT_SCHEMA, {"mode": "PERMISSIVE"}).alias("f"),
+        F.from_csv("value", _TEXT_SCHEMA, {"mode": "PERMISSIVE", "escape": '"'}).alias("f"),
     )
     failing = [
         F.when(F.col(f"f.`{f.name}`").isNotNull() & ~_fits(F.col(f"f.`{f.name}`"), f.dataType), F.lit(f.name))

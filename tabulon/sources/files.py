@@ -2,7 +2,8 @@
 
 Thin conventions over ``DataFrameReader`` / ``DataFrameWriter``:
 
-* CSV is read without trimming, an empty unquoted field becomes NULL, and a
+* CSV follows RFC 4180 quoting (a doubled quote inside a quoted field is one
+  quote), is read without trimming, an empty unquoted field becomes NULL, and a
   declared schema binds fields by position (``PERMISSIVE``: a field that does
   not convert becomes NULL while the rest of the row keeps its values).
 * Writers default to the ``errorifexists`` save mode; CSV is written without
@@ -20,8 +21,9 @@ from pyspark.sql.types import StructType
 FORMATS = ("csv", "parquet", "orc", "json", "text")
 SAVE_MODES = ("overwrite", "append", "ignore", "error", "errorifexists")
 
-# CSV options that keep values byte for byte across a write and a read.
-CSV_KEEP_TEXT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# CSV options that keep values byte for byte across a write and a read:
+# no trimming, and RFC 4180 quoting (a quote inside a quoted field is doubled).
+CSV_KEEP_TEXT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"'}
 
 
 def read_text_lines(spark: SparkSession, path: str, *, line_sep: str = "\n") -> DataFrame:

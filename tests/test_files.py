@@ -161,5 +161,23 @@ def test_publish_flattens_nested_columns_for_csv(spark, data_root, tmp_path):
     feed = orders.read_feed(spark, os.path.join(data_root, "sf0.001"))
     listing = formats.publish_reports(spark, {"kpis": orders.department_kpis(feed)}, str(tmp_path), fmt="csv")
     row = listing.first()
-    back = spark.read.csv(row["path"], header=True)
+    back = files.read_csv_header(spark, row["path"])
     assert row["rows"] == back.count() and back.first()["product_catalogue"].startswith("[")
+
+
+def test_doubled_quotes_and_long_lines(spark):
+    # Made-up zip-code lines for the test: a doubled quote inside a quoted
+    # field, a 21st field and a short line.
+    lines = [
+        (1, '1,00704,STANDARD,X,PR,P,1.0,2.0,1.5,0,0,NA,US,"a, b",L,maybe,1,2,3,n,EXTRA'),
+        (2, '2,00704,STANDARD,X,PR,P,1.0,2.0,1,0,0,NA,US,"a, b",L,TRUE,1,2,3,n'),
+        (3, "3,abc,STANDARD"),
+        (4, '4,00704,STANDARD,X,PR,P,x,2.0,1,0,0,NA,US,"a ""q"", b",L,TRUE,1,2,99999999999,n'),
+    ]
+    df = spark.createDataFrame(lines, "line_no bigint, value string")
+    got = {r["line_no"]: (r["field_count"], list(r["bad_fields"])) for r in zipcodes.zipcode_bad_fields(df).collect()}
+    assert got == {
+        1: (21, ["Xaxis", "Decommisioned"]),
+        3: (3, ["Zipcode"]),
+        4: (20, ["Lat", "TotalWages"]),
+    }
