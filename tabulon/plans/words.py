@@ -100,7 +100,7 @@ def tokenize_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokenize_lines(read_lines(spark, data_dir))
 
 
-def word_count_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def word_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_count(read_lines(spark, data_dir))
 
 

@@ -21,7 +21,7 @@ JOBS = {
     "cases_without_geo": cases.cases_without_geo_job,
     "case_coordinates_typed": cases.case_coordinates_typed_job,
     "tokenize_lines": words.tokenize_lines_job,
-    "word_count_job": words.word_count_query,
+    "word_count_job": words.word_counts_job,
     "words_by_frequency": words.words_by_frequency_job,
     "total_words": words.total_words_job,
     "filter_words_containing": words.filter_words_containing_job,
