@@ -51,9 +51,9 @@ def wallclock_text(ts: Column | str) -> Column:
     """Render a zone-less timestamp as ``yyyy-MM-dd HH:mm:ss`` text.
 
     Casting TIMESTAMP_NTZ to string does not consult the session zone, while
-    ``date_format`` does; the cast is cut to whole seconds.
+    ``date_format`` and ``date_trunc`` do; the text is cut to whole seconds.
     """
-    return F.substring(F.date_trunc("second", _col(ts)).cast("string"), 1, 19)
+    return F.substring(_col(ts).cast("timestamp_ntz").cast("string"), 1, 19)
 
 
 def next_sunday(day: Column | str) -> Column:

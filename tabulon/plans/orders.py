@@ -562,8 +562,12 @@ def department_daily_trend(feed: DataFrame) -> DataFrame:
 
 
 def audit_columns(as_of: dt.datetime) -> dict[str, Column]:
-    """Run metadata columns, all derived from the one run clock ``as_of``."""
-    ts = F.lit(as_of).cast("timestamp_ntz")
+    """Run metadata columns, all derived from the one run clock ``as_of``.
+
+    The clock is passed as text and cast to TIMESTAMP_NTZ, so neither the
+    Python process's zone nor the session zone shifts it.
+    """
+    ts = F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
     day = F.to_date(ts)
     return {
         "pipeline_run_date": day,

@@ -186,3 +186,15 @@ def test_kpis_can_leave_out_the_order_list(spark, data_root):
     feed = orders.read_feed(spark, os.path.join(data_root, "sf0.001"))
     rows = orders.department_kpis(feed, with_order_list=False).collect()
     assert rows and all(r["all_orders_products"] is None for r in rows)
+
+
+def test_run_audit_ignores_the_session_zone(spark):
+    rows = [(1, "C1", "Ann", "Toys", "Kite", 1.0, "2024-03-01 08:00:00", None, None, dt.datetime(2024, 3, 10, 2, 30, 5))]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        row = orders.order_count_audit(_feed(spark, rows)).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert row["run_ts_fmt"] == "2024-03-10 02:30:05" and row["run_hour"] == 2 and row["dow"] == 1
+    assert row["pipeline_run_ts"] == dt.datetime(2024, 3, 10, 2, 30, 5) and row["total_orders"] == 1
