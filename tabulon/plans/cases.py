@@ -116,6 +116,28 @@ def case_coordinates_typed(cases: DataFrame) -> DataFrame:
     ).withColumn("has_coordinates", F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
 
 
+def case_source_summary(cases: DataFrame) -> DataFrame:
+    """Per infection source: clusters, group outbreaks, provinces and confirmed counts.
+
+    One row per ``infection_source`` as written (NULL is one group):
+    ``clusters`` (rows), ``group_clusters`` (rows flagged as group outbreaks),
+    ``provinces`` (distinct non-NULL provinces), ``total_confirmed`` (sum of
+    typed counts, NULL if none) and ``max_confirmed``.
+    """
+    cleaned = clean_cases(cases)
+    return cleaned.groupBy("infection_source").agg(
+        F.count(F.lit(1)).alias("clusters"),
+        F.count_if(F.col("group")).alias("group_clusters"),
+        F.count_distinct("province").alias("provinces"),
+        F.sum("confirmed").alias("total_confirmed"),
+        F.max("confirmed").alias("max_confirmed"),
+    )
+
+
+def case_source_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return case_source_summary(read_cases(spark, data_dir))
+
+
 def clean_cases_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_cases(read_cases(spark, data_dir))
 

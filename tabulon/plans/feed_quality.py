@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabulon.plans.orders import read_feed
+from tabulon.functions.timestamps import parse_wallclock
+from tabulon.plans.orders import current_orders, read_feed
 
 CONTENT_COLUMNS = (
     "customer_id",
@@ -83,6 +84,58 @@ def department_spelling_variants(feed: DataFrame) -> DataFrame:
     )
 
 
+def reps_in_several_departments(feed: DataFrame) -> DataFrame:
+    """Sales reps whose name appears under more than one department.
+
+    Over current orders, one row per non-NULL ``rep_name`` found with more
+    than one distinct non-NULL department spelling: ``departments`` (sorted
+    distinct spellings) and ``orders`` (current orders of the rep).  The
+    department list is built per rep from (rep, department) pairs, so it is
+    bounded by the number of departments.
+    """
+    cur = current_orders(feed, ["rep_name", "department"]).where(F.col("rep_name").isNotNull())
+    pairs = cur.groupBy("rep_name", "department").agg(F.count(F.lit(1)).alias("n"))
+    per_rep = pairs.groupBy("rep_name").agg(
+        F.sort_array(F.collect_list("department")).alias("departments"),
+        F.sum("n").alias("orders"),
+    )
+    return per_rep.where(F.size("departments") > 1)
+
+
+def feed_arrival_lag(feed: DataFrame, *, late_after_days: int = 7) -> DataFrame:
+    """How late feed records arrive after their order time, per department.
+
+    Over every feed record whose ``order_ts`` parses (all versions, repeats
+    included), with lag = ``feed_ts`` minus order time in hours: ``records``,
+    ``avg_lag_hours`` (rounded to 2 places), ``max_lag_hours``,
+    ``p95_lag_hours`` (approximate percentile, 1 % relative accuracy),
+    ``late_records`` (lag above ``late_after_days`` days) and ``late_share``
+    (rounded to 4 places).  A stream's watermark has to exceed the lags it
+    should still count.
+    """
+    lag_micros = F.timestamp_diff("MICROSECOND", parse_wallclock("order_ts"), F.col("feed_ts").cast("timestamp_ntz"))
+    lagged = feed.select("department", (lag_micros / F.lit(3_600_000_000)).alias("lag_hours")).where(
+        F.col("lag_hours").isNotNull()
+    )
+    late = F.col("lag_hours") > late_after_days * 24
+    return lagged.groupBy("department").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.round(F.avg("lag_hours"), 2).alias("avg_lag_hours"),
+        F.max("lag_hours").alias("max_lag_hours"),
+        F.percentile_approx("lag_hours", 0.95, 10_000).alias("p95_lag_hours"),
+        F.count_if(late).alias("late_records"),
+        F.round(F.count_if(late) / F.count(F.lit(1)), 4).alias("late_share"),
+    )
+
+
+def reps_in_several_departments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reps_in_several_departments(read_feed(spark, data_dir))
+
+
+def feed_arrival_lag_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_arrival_lag(read_feed(spark, data_dir))
+
+
 def order_revisions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_revisions(read_feed(spark, data_dir))
 

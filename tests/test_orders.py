@@ -198,3 +198,37 @@ def test_run_audit_ignores_the_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert row["run_ts_fmt"] == "2024-03-10 02:30:05" and row["run_hour"] == 2 and row["dow"] == 1
     assert row["pipeline_run_ts"] == dt.datetime(2024, 3, 10, 2, 30, 5) and row["total_orders"] == 1
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_reps_in_several_departments(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    assert_matches(feed_quality.reps_in_several_departments_job(spark, data_dir), data_dir,
+                   result_sql("reps_in_several_departments"))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_feed_arrival_lag_against_brute_force(spark, data_root, folder):
+    import re
+
+    data_dir = os.path.join(data_root, folder)
+    _, rows = duckdb_rows(data_dir, "SELECT department, order_ts, feed_ts FROM order_feed")
+    lags = {}
+    for dept, ts, feed_ts in rows:
+        if ts is None or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]", ts):
+            continue
+        try:
+            t = dt.datetime.strptime(ts, "%Y-%m-%d %H:%M:%S")
+        except ValueError:
+            continue
+        lags.setdefault(dept, []).append((feed_ts - t).total_seconds() / 3600)
+    got = {r["department"]: r for r in feed_quality.feed_arrival_lag_job(spark, data_dir).collect()}
+    assert got.keys() == lags.keys()
+    for dept, values in lags.items():
+        r = got[dept]
+        values.sort()
+        assert r["records"] == len(values) and abs(r["max_lag_hours"] - values[-1]) < 1e-9
+        assert abs(r["avg_lag_hours"] - round(sum(values) / len(values), 2)) <= 0.011
+        assert r["late_records"] == sum(v > 168 for v in values)
+        p95 = values[min(len(values) - 1, int(0.95 * len(values)))]
+        assert abs(r["p95_lag_hours"] - p95) <= 0.05 * max(abs(p95), 1.0) + 1.0

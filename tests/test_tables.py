@@ -68,3 +68,9 @@ def test_every_transaction_line_lands_once(spark, data_root, folder):
     rejected = transactions.transaction_rejects(records).select("line_no")
     assert typed.count() + rejected.count() == records.count()
     assert typed.union(rejected).distinct().count() == records.count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_case_source_summary(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    assert_matches(cases.case_source_summary_job(spark, data_dir), data_dir, result_sql("case_source_summary"))
