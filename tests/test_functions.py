@@ -68,6 +68,7 @@ def test_transaction_lines_short_extra_and_bad(spark):
 
 
 def test_cases_keep_dash_cities_and_padded_counts(spark):
+    # Made-up case reports for the test.
     rows = [
         (1, "P", "-", True, "a’b", " 8 ", "-", "-"),
         (2, "P", "-", False, "x", "n/a", "37.5", "127.0"),
@@ -86,6 +87,7 @@ def test_cases_keep_dash_cities_and_padded_counts(spark):
 
 
 def test_clubs_with_null_struct_and_lists(spark):
+    # Made-up club records for the test.
     rows = [
         (1, (1, None, 3), ["A", None, "B"], "Reds", 2),
         (2, None, [], "Reds", 5),
@@ -105,6 +107,7 @@ def test_clubs_with_null_struct_and_lists(spark):
 
 
 def test_people_missing_values_and_stats(spark):
+    # Made-up person records for the test.
     rows = [(1, "Jen ", "", "Brown", "", "F", -1), (2, "Ann", "Mary", "", "12345", "F", 4000),
             (3, "Bo", None, "Lee", "1", "", 3000), (4, "Cy", "", "Ng", "2", None, None), (5, "Di", "", "Ox", "3", "F", 5000)]
     df = spark.createDataFrame(rows, "person_id bigint, firstname string, middlename string, lastname string, "

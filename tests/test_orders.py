@@ -62,6 +62,7 @@ def test_customer_estimates_within_error(spark, data_root, folder):
 
 
 def _feed(spark, rows):
+    # Order rows passed in by the tests below are made up for the tests.
     schema = (
         "order_id bigint, customer_id string, rep_name string, department string, product string, "
         "amount double, order_ts string, ship_ts string, delivered_ts string, feed_ts timestamp_ntz"

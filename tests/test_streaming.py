@@ -14,6 +14,7 @@ T = dt.datetime(2024, 3, 1, 12, 0, 0)
 
 
 def _row(order_id, dept, customer, amount, order_ts, hours):
+    # A made-up order record for the tests.
     return (order_id, customer, "Ann", dept, "Kite", amount, order_ts, None, None, T + dt.timedelta(hours=hours))
 
 
