@@ -76,9 +76,24 @@ def parse_records(records: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", reason)
 
 
-def typed_transactions(records: DataFrame) -> DataFrame:
-    """Valid lines as typed transactions (repeated lines kept)."""
-    return parse_records(records).where(F.col("reason").isNull()).select(*TYPED_COLUMNS)
+class InvalidRecordsError(ValueError):
+    """Raised by strict typing when some lines cannot be typed."""
+
+
+def typed_transactions(records: DataFrame, *, strict: bool = False) -> DataFrame:
+    """Valid lines as typed transactions (repeated lines kept).
+
+    With ``strict``, any line that cannot be typed raises
+    ``InvalidRecordsError`` (one extra pass over the lines) instead of being
+    left out.
+    """
+    parsed = parse_records(records)
+    if strict:
+        bad = parsed.where(F.col("reason").isNotNull()).select("line_no", "reason").limit(5).collect()
+        if bad:
+            shown = ", ".join(f"line {r['line_no']} ({r['reason']})" for r in bad)
+            raise InvalidRecordsError(f"transaction lines that cannot be typed, for example: {shown}")
+    return parsed.where(F.col("reason").isNull()).select(*TYPED_COLUMNS)
 
 
 def transaction_rejects(records: DataFrame) -> DataFrame:
