@@ -15,9 +15,22 @@ from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and job outputs of this session."""
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder for checkpoints and job outputs of this session.
+
+    Read from the session's checkpoint folder (``spark.checkpoint.dir`` or
+    ``SparkContext.setCheckpointDir``).  Only a local-mode session without
+    one gets a private temporary folder.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    if sc is None:
+        if configured:
+            return configured.rstrip("/")
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+    root = sc.getCheckpointDir() or configured
     if root:
         return root.rstrip("/")
     if sc.master.startswith("local"):
