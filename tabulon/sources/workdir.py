@@ -24,7 +24,7 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     try:
         sc = spark.sparkContext
-    except Exception:
+    except (NotImplementedError, AttributeError):
         sc = None
     if sc is None:
         if configured:
