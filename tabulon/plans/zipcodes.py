@@ -94,5 +94,22 @@ def zipcode_bad_fields(lines: DataFrame) -> DataFrame:
     return reported.where((F.size("bad_fields") > 0) | (F.col("field_count") != len(FIELD_NAMES)))
 
 
+def zipcode_records(lines: DataFrame) -> DataFrame:
+    """Typed zip-code rows parsed straight from raw CSV lines.
+
+    Each ``value`` is parsed with the declared schema by position, exactly as
+    the CSV reader would read the same lines from a file: a field that does
+    not convert is NULL while the rest of the row keeps its values, and a
+    short line has NULL in its missing fields.  ``line_no`` is kept.
+    """
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in ZIPCODE_SCHEMA.fields)
+    parsed = F.from_csv("value", ddl, {"mode": "PERMISSIVE", "escape": '"'})
+    return lines.select("line_no", parsed.alias("r")).select("line_no", "r.*")
+
+
+def zipcode_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return zipcode_records(read_table(spark, data_dir, ZIPCODE_TABLE))
+
+
 def zipcode_bad_fields_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return zipcode_bad_fields(read_table(spark, data_dir, ZIPCODE_TABLE))
