@@ -88,11 +88,16 @@ def approx_distinct_words(lines: DataFrame, rsd: float = 0.05) -> DataFrame:
 
 
 def count_lines(lines: DataFrame) -> DataFrame:
-    """One row: lines, empty lines and distinct line texts."""
+    """One row: lines, empty lines and distinct line texts.
+
+    Distinct lines are counted on their SHA-256 digests, so the shuffle moves
+    32 bytes per distinct line instead of the whole text; two different lines
+    share a digest with probability below 2**-128 even for 2**64 lines.
+    """
     return lines.agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("value") == "").alias("empty_lines"),
-        F.count_distinct("value").alias("distinct_lines"),
+        F.count_distinct(F.sha2(F.col("value"), 256)).alias("distinct_lines"),
     )
 
 
