@@ -276,18 +276,21 @@ def department_kpis(
 ) -> DataFrame:
     """Seventeen order measures per department, highest revenue first.
 
-    Scalar measures come from one aggregation.  The product arrays are built
-    from per-(department, product) order counts, so the collect step sees
-    each product once per department rather than every order; the list with
-    repeats is expanded from those counts.  ``first_product_seen`` and
-    ``last_product_seen`` are the products of the department's earliest and
-    latest orders by order time (ties broken by product name) among orders
-    with a product.  ``all_orders_products`` is as long as the department's
-    order count; pass ``with_order_list=False`` to leave it NULL on very large
-    feeds.  The per-product step keeps only fixed-width buffers
-    (count, min and max time), so it stays a hash aggregation; the pick of
-    first and last product runs on the reduced rows.  Both branches read the
-    same current-orders exchange.
+    Four branches read the same current-orders exchange and are joined on
+    their one-row-per-department results:
+
+    * scalar measures (counts, sums, moments, the sketch estimate) in one
+      aggregation;
+    * exact distinct customers and the sum of distinct amounts, each from a
+      (department, value) pre-aggregation, so no Expand multiplies the rows;
+    * products: per (department, product) order counts and first/last order
+      times (fixed-width buffers, a hash aggregation), from which the sorted
+      catalogue, the list with repeats and the first and last product by
+      order time (ties broken by product name) are built.  The collect step
+      sees each product once per department.
+
+    ``all_orders_products`` is as long as the department's order count; pass
+    ``with_order_list=False`` to leave it NULL on very large feeds.
     """
     orders = with_parsed_times(
         current_orders(feed, ["customer_id", "department", "product", "amount", "order_ts"], deduplicated=deduplicated)
@@ -301,7 +304,6 @@ def department_kpis(
     )
     stats = orders.groupBy("department").agg(
         F.count(F.lit(1)).alias("total_orders"),
-        F.count_distinct("customer_id").alias("unique_customers"),
         F.sum("amount_dec").alias("revenue_dec"),
         F.avg("amount_dec").alias("avg_dec"),
         F.max("amount").alias("max_order_value"),
@@ -310,7 +312,20 @@ def department_kpis(
         F.var_samp("amount").alias("variance_raw"),
         F.skewness("amount").alias("skewness_raw"),
         distinct_estimate("customer_id", rsd).alias("approx_unique_cust"),
-        F.sum_distinct("amount_dec").alias("distinct_dec"),
+    )
+    customers = (
+        orders.where(F.col("customer_id").isNotNull())
+        .groupBy("department", "customer_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy(F.col("department").alias("customer_department"))
+        .agg(F.count(F.lit(1)).alias("unique_customers"))
+    )
+    amounts = (
+        orders.where(F.col("amount_dec").isNotNull())
+        .groupBy("department", "amount_dec")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy(F.col("department").alias("amount_department"))
+        .agg(F.sum("amount_dec").alias("distinct_dec"))
     )
     per_product = (
         orders.where(F.col("product").isNotNull())
@@ -331,15 +346,16 @@ def department_kpis(
         ),
         F.sort_array(F.collect_list(F.struct("product", "n"))).alias("pairs"),
     )
-    joined = stats.join(
-        products, stats["department"].eqNullSafe(products["product_department"]), "left"
-    ).drop("product_department")
+    joined = stats
+    for branch, key in ((customers, "customer_department"), (amounts, "amount_department"), (products, "product_department")):
+        joined = joined.join(branch, joined["department"].eqNullSafe(branch[key]), "left").drop(key)
     empty = F.array().cast("array<string>")
+    zero = F.lit(0).cast("bigint")
     return joined.select(
         "department",
         "total_orders",
-        "unique_customers",
-        F.coalesce(F.col("unique_products"), F.lit(0).cast("bigint")).alias("unique_products"),
+        F.coalesce(F.col("unique_customers"), zero).alias("unique_customers"),
+        F.coalesce(F.col("unique_products"), zero).alias("unique_products"),
         round_half_up("revenue_dec", 2).alias("total_revenue"),
         round_half_up("avg_dec", 2).alias("avg_order_value"),
         round_half_up("avg_dec", 2).alias("mean_order_value"),
