@@ -16,6 +16,9 @@ Layout:
   transform plus a ``*_job(spark, data_dir)`` entry point.
 * ``tabulon.streaming`` - Structured Streaming versions of the order and word
   jobs, restartable from their checkpoints.
+
+``python -m tabulon package.module:job data_dir out`` runs any job from the
+command line and writes its result.
 """
 
 __version__ = "0.1.0"
