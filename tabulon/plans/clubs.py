@@ -75,6 +75,31 @@ def clubs_player_sets(clubs: DataFrame) -> DataFrame:
     )
 
 
+def rebuild_clubs(flat: DataFrame, players: DataFrame) -> DataFrame:
+    """Nested club records rebuilt from ``clubs_flatten`` and ``clubs_players_exploded`` rows.
+
+    ``trophies_won`` becomes a struct again (NULL when all three counts are
+    NULL), and ``players_famous`` the list of players in ``pos`` order:
+    NULL when the flat ``players`` count is NULL, empty when it is 0.  The
+    list is gathered per club, so its size is the club's own list.
+    """
+    lists = players.groupBy(F.col("club_id").alias("list_club")).agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("pos", "player"))), lambda e: e["player"]).alias("names")
+    )
+    trophies = F.struct(*[F.col(t.lower()).alias(t) for t in TROPHIES])
+    no_trophies = F.col("ucl").isNull() & F.col("premier").isNull() & F.col("europa").isNull()
+    joined = flat.join(lists, flat["club_id"] == lists["list_club"], "left")
+    return joined.select(
+        "club_id",
+        F.when(~no_trophies, trophies).alias("trophies_won"),
+        F.when(F.col("players").isNotNull(), F.coalesce(F.col("names"), F.array().cast("array<string>"))).alias(
+            "players_famous"
+        ),
+        "clubs_name",
+        "position_this_season",
+    )
+
+
 def clubs_flatten_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return clubs_flatten(read_clubs(spark, data_dir))
 

@@ -74,3 +74,17 @@ def test_every_transaction_line_lands_once(spark, data_root, folder):
 def test_case_source_summary(spark, data_root, folder):
     data_dir = os.path.join(data_root, folder)
     assert_matches(cases.case_source_summary_job(spark, data_dir), data_dir, result_sql("case_source_summary"))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_clubs_rebuild_round_trip(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    raw = clubs.read_clubs(spark, data_dir)
+    rebuilt = clubs.rebuild_clubs(clubs.clubs_flatten(raw), clubs.clubs_players_exploded(raw))
+    assert rebuilt.dtypes == raw.dtypes
+    original = raw.where(~(raw["trophies_won"].isNotNull()
+                           & raw["trophies_won.UCL"].isNull()
+                           & raw["trophies_won.Premier"].isNull()
+                           & raw["trophies_won.Europa"].isNull()))
+    from tabulon.sources.files import same_rows
+    assert same_rows(rebuilt.join(original.select("club_id"), "club_id", "left_semi"), original)
