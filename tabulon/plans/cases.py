@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tabulon.functions.numbers import decimal_text, int_text
 from tabulon.operators.ranking import global_dense_rank, top_k_with_ties
+from tabulon.sources.files import read_csv_inferred
 from tabulon.sources.tables import read_table
 
 CASES_TABLE = "case_clusters"
@@ -30,6 +31,19 @@ def read_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, CASES_TABLE)
 
 
+def read_case_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a case file kept as CSV with a header line, types inferred.
+
+    Header names are trimmed, so a padded name such as ``" case_id"`` can be
+    selected and dropped as ``case_id``.  ``-`` stays a text value: the
+    coordinate columns holding it are inferred as text, and
+    ``case_coordinates_typed`` turns them into numbers.  Every case report
+    accepts the result in place of the Parquet table.
+    """
+    raw = read_csv_inferred(spark, path)
+    return raw.toDF(*[c.strip() for c in raw.columns])
+
+
 def clean_cases(cases: DataFrame) -> DataFrame:
     """Rename ``infection_case`` to ``infection_source`` and type ``confirmed``.
 

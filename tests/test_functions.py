@@ -160,3 +160,32 @@ def test_strict_typing_raises_on_bad_lines(spark):
     assert transactions.typed_transactions(good, strict=True).count() == 1
     with pytest.raises(transactions.InvalidRecordsError, match="line 2"):
         transactions.typed_transactions(bad, strict=True)
+
+
+def test_case_reports_run_on_a_case_csv(spark, tmp_path):
+    # A made-up case file for the test, with a padded header name, '-' cities
+    # and coordinates, a non-ASCII apostrophe and a group flag.
+    path = tmp_path / "cases.csv"
+    path.write_text(
+        "\n".join(
+            [
+                " case_id,province,city,group,infection_case,confirmed,latitude,longitude",
+                "1,Daegu,Nam-gu,TRUE,Shincheonji Church,4511,35.84008,128.5667",
+                "2,Daegu,-,FALSE,contact with patient,1705,-,-",
+                "3,Daegu,Dalseong-gun,TRUE,Second Mi-Ju Hospital,196,35.857375,128.466651",
+                "4,Seoul,from other city,TRUE,Guro-gu Call Center,38,-,-",
+                "5,Seoul,Gangnam-gu,FALSE,patient’s visit,5,37.5,127.0",
+            ]
+        )
+        + "\n",
+        encoding="utf-8",
+    )
+    df = cases.read_case_csv(spark, str(path))
+    assert df.columns[0] == "case_id" and dict(df.dtypes)["confirmed"] == "int"
+    top = {(r["province"], r["city"]): r["case_rank"] for r in cases.top_case_locations(df).collect()}
+    assert top == {("Daegu", "Nam-gu"): 1, ("Daegu", "-"): 2}
+    hot = {r["city"] for r in cases.province_hotspots(df, "Daegu", 10).collect()}
+    assert hot == {"Nam-gu", "-", "Dalseong-gun"}
+    assert cases.cases_without_geo(df).columns == ["province", "city", "group", "infection_source", "confirmed"]
+    geo = {r["case_id"]: r["has_coordinates"] for r in cases.case_coordinates_typed(df).collect()}
+    assert geo == {1: True, 2: False, 3: True, 4: False, 5: True}
