@@ -181,3 +181,11 @@ def test_doubled_quotes_and_long_lines(spark):
         3: (3, ["Zipcode"]),
         4: (20, ["Lat", "TotalWages"]),
     }
+
+
+def test_json_leaves_out_an_all_null_column(spark, tmp_path):
+    df = spark.createDataFrame([(1, None, "a"), (2, None, "")], "id bigint, gone string, kept string")
+    files.write_format(df, str(tmp_path / "j"), "json")
+    back = files.read_format(spark, str(tmp_path / "j"), "json")
+    assert back.columns == ["id", "kept"]
+    assert sorted(map(tuple, back.collect())) == [(1, "a"), (2, "")]

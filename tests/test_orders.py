@@ -233,3 +233,30 @@ def test_feed_arrival_lag_against_brute_force(spark, data_root, folder):
         assert r["late_records"] == sum(v > 168 for v in values)
         p95 = values[min(len(values) - 1, int(0.95 * len(values)))]
         assert abs(r["p95_lag_hours"] - p95) <= 0.05 * max(abs(p95), 1.0) + 1.0
+
+
+def test_empty_feed(spark):
+    empty = _feed(spark, [])
+    assert orders.department_kpis(empty).count() == 0
+    row = orders.revenue_reconciliation(empty).first()
+    assert (row["total_rev"], row["distinct_rev"], row["total_orders"]) == (None, None, 0)
+    assert orders.daily_revenue_trend(empty).count() == 0
+
+
+def test_midnight_month_ends_single_day_and_lone_rep(spark):
+    rows = [
+        # ordered two minutes before midnight, shipped two minutes after: one day
+        (1, "C1", "Ann", "A", "x", 3.0, "2024-01-31 23:59:00", "2024-02-01 00:01:00", None, T0),
+        (2, "C2", "Bob", "B", "y", 4.0, "2024-01-31 10:00:00", None, None, T0),
+    ]
+    feed = _feed(spark, rows)
+    sla = {r["order_id"]: r for r in orders.shipment_sla(feed, as_of="2024-02-29").collect()}
+    assert sla[1]["days_to_ship"] == 1 and sla[1]["ship_sla_breach"] is False
+    assert sla[1]["months_since_order"] == 1.0  # both dates are month ends
+    assert str(sla[1]["next_sunday"]) == "2024-02-04"
+    trend = orders.daily_revenue_trend(feed).collect()
+    assert len(trend) == 1 and trend[0]["prev_day_revenue"] is None and trend[0]["running_total"] == 7.0
+    ranks = {r["department"]: r for r in orders.rep_rankings(feed).collect()}
+    lone = ranks["B"]
+    assert (lone["row_number"], lone["rank"], lone["dense_rank"], lone["rev_gap_to_leader"]) == (1, 1, 1, 0.0)
+    assert lone["prev_rep_rev"] is None and lone["next_rep_rev"] is None
