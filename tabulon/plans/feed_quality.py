@@ -52,11 +52,13 @@ def order_revisions(feed: DataFrame) -> DataFrame:
         *per_column,
     )
 
+    none = F.array().cast("array<string>")
+
     def changed(c: str):
         mixed_nulls = (F.col(f"{c}__n") > 0) & (F.col(f"{c}__n") < F.col("versions"))
-        return F.when(mixed_nulls | (F.col(f"{c}__min") != F.col(f"{c}__max")), F.lit(c))
+        return F.when(mixed_nulls | (F.col(f"{c}__min") != F.col(f"{c}__max")), F.array(F.lit(c))).otherwise(none)
 
-    fields = F.filter(F.array(*[changed(c) for c in CONTENT_COLUMNS]), lambda x: x.isNotNull())
+    fields = F.concat(*[changed(c) for c in CONTENT_COLUMNS])
     return per_order.where(F.col("versions") > 1).select(
         "order_id", "records", "versions", "first_feed_ts", "last_feed_ts", fields.alias("changed_fields")
     )

@@ -74,22 +74,27 @@ def zipcode_bad_fields(lines: DataFrame) -> DataFrame:
     """Lines with fields that do not fit the declared schema, or not 20 fields.
 
     ``bad_fields`` names the failing fields in schema order (empty when only
-    the field count is wrong); an empty field fits as NULL.
+    the field count is wrong); an empty field fits as NULL.  The list is a
+    ``concat`` of one-element arrays, which stays in generated code (a
+    lambda-based filter would be evaluated row by row).
     """
     parsed = lines.select(
         "line_no",
         field_count("value").alias("field_count"),
         F.from_csv("value", _TEXT_SCHEMA, {"mode": "PERMISSIVE", "escape": '"'}).alias("f"),
     )
+    none = F.array().cast("array<string>")
     failing = [
-        F.when(F.col(f"f.`{f.name}`").isNotNull() & ~_fits(F.col(f"f.`{f.name}`"), f.dataType), F.lit(f.name))
+        F.when(
+            F.col(f"f.`{f.name}`").isNotNull() & ~_fits(F.col(f"f.`{f.name}`"), f.dataType), F.array(F.lit(f.name))
+        ).otherwise(none)
         for f in ZIPCODE_SCHEMA.fields
         if not isinstance(f.dataType, StringType)
     ]
     reported = parsed.select(
         "line_no",
         F.col("field_count").cast("int").alias("field_count"),
-        F.filter(F.array(*failing), lambda x: x.isNotNull()).alias("bad_fields"),
+        F.concat(*failing).alias("bad_fields"),
     )
     return reported.where((F.size("bad_fields") > 0) | (F.col("field_count") != len(FIELD_NAMES)))
 
