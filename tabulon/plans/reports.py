@@ -126,6 +126,11 @@ def case_report_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return case_report_batch(spark, cases.read_cases(spark, data_dir), new_work_dir(spark, "case-report"))
 
 
+def case_report_csv(spark: SparkSession, csv_path: str, out_dir: str) -> DataFrame:
+    """The whole case analysis over a case file kept as CSV (header line, padded names allowed)."""
+    return case_report_batch(spark, cases.read_case_csv(spark, csv_path), out_dir)
+
+
 def transactions_ingest(spark: SparkSession, records: DataFrame, out_dir: str) -> DataFrame:
     """Type raw transaction lines; valid lines to ``transactions``, the rest to ``rejects``.
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tabulon.functions.sketches import distinct_estimate
 from tabulon.functions.text import split_tokens
 from tabulon.operators.ranking import top_k_with_ties
+from tabulon.sources.files import read_text_lines
 from tabulon.sources.tables import read_table
 
 LINES_TABLE = "text_lines"
@@ -45,6 +46,11 @@ def word_count(lines: DataFrame, line_col: str = "value") -> DataFrame:
     return tokens(lines, line_col).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
+def word_count_file(spark: SparkSession, path: str) -> DataFrame:
+    """Occurrences of every distinct token of the text file(s) at ``path``."""
+    return word_count(read_text_lines(spark, path))
+
+
 def words_by_frequency(lines: DataFrame) -> DataFrame:
     """Word counts ordered by count, then word (code-point order), ascending."""
     return word_count(lines).select("count", "word").orderBy("count", "word")

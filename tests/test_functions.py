@@ -189,3 +189,27 @@ def test_case_reports_run_on_a_case_csv(spark, tmp_path):
     assert cases.cases_without_geo(df).columns == ["province", "city", "group", "infection_source", "confirmed"]
     geo = {r["case_id"]: r["has_coordinates"] for r in cases.case_coordinates_typed(df).collect()}
     assert geo == {1: True, 2: False, 3: True, 4: False, 5: True}
+
+
+def test_file_entry_points(spark, tmp_path):
+    from tabulon.plans import reports
+
+    # Made-up text and case files for the test.
+    text = tmp_path / "text.txt"
+    text.write_text("to be or not to be\n\nbe  quick\n", encoding="utf-8")
+    counts = {r["word"]: r["count"] for r in words.word_count_file(spark, str(text)).collect()}
+    assert counts == {"to": 2, "be": 3, "or": 1, "not": 1, "": 2, "quick": 1}
+    csv_path = tmp_path / "cases.csv"
+    csv_path.write_text(
+        " case_id,province,city,group,infection_case,confirmed,latitude,longitude\n"
+        "1,Daegu,Nam-gu,TRUE,Church,40,35.8,128.5\n"
+        "2,Daegu,-,FALSE,contact,7,-,-\n",
+        encoding="utf-8",
+    )
+    out = tmp_path / "report"
+    rows = reports.case_report_csv(spark, str(csv_path), str(out))
+    assert rows.count() == 2 and "case_id" not in rows.columns
+    hot = spark.read.parquet(str(out / "province_hotspots")).collect()
+    assert hot == []  # the default province does not occur in this file
+    totals = {r["city"]: r["TotalConfirmed"] for r in spark.read.parquet(str(out / "case_totals")).collect()}
+    assert totals == {"Nam-gu": 40, "-": 7}
