@@ -31,16 +31,17 @@ def read_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, CASES_TABLE)
 
 
-def read_case_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_case_csv(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """Read a case file kept as CSV with a header line, types inferred.
 
     Header names are trimmed, so a padded name such as ``" case_id"`` can be
     selected and dropped as ``case_id``.  ``-`` stays a text value: the
     coordinate columns holding it are inferred as text, and
     ``case_coordinates_typed`` turns them into numbers.  Every case report
-    accepts the result in place of the Parquet table.
+    accepts the result in place of the Parquet table.  Extra reader options
+    pass through, for example ``nullValue="-"`` to read ``-`` as missing.
     """
-    raw = read_csv_inferred(spark, path)
+    raw = read_csv_inferred(spark, path, **options)
     return raw.toDF(*[c.strip() for c in raw.columns])
 
 

@@ -34,28 +34,33 @@ def read_text_lines(spark: SparkSession, path: str, *, line_sep: str = "\n") ->
     return spark.read.text(path, lineSep=line_sep)
 
 
-def read_csv_raw(spark: SparkSession, path: str, *, sep: str = ",") -> DataFrame:
-    """All fields as text named ``_c0, _c1, ...``; a header line stays data."""
-    return spark.read.csv(path, sep=sep, header=False, **CSV_KEEP_TEXT)
+def read_csv_raw(spark: SparkSession, path: str, *, sep: str = ",", **options: str) -> DataFrame:
+    """All fields as text named ``_c0, _c1, ...``; a header line stays data.
+
+    Extra reader options (for example ``nullValue="-"``) pass through.
+    """
+    return spark.read.csv(path, sep=sep, header=False, **{**CSV_KEEP_TEXT, **options})
 
 
-def read_csv_header(spark: SparkSession, path: str, *, sep: str = ",") -> DataFrame:
+def read_csv_header(spark: SparkSession, path: str, *, sep: str = ",", **options: str) -> DataFrame:
     """Names from each file's first line; all values as text."""
-    return spark.read.csv(path, sep=sep, header=True, **CSV_KEEP_TEXT)
+    return spark.read.csv(path, sep=sep, header=True, **{**CSV_KEEP_TEXT, **options})
 
 
-def read_csv_delimited(spark: SparkSession, path: str, sep: str, *, header: bool = True) -> DataFrame:
+def read_csv_delimited(spark: SparkSession, path: str, sep: str, *, header: bool = True, **options: str) -> DataFrame:
     """CSV with a caller-chosen delimiter; all values as text."""
-    return spark.read.csv(path, sep=sep, header=header, **CSV_KEEP_TEXT)
+    return spark.read.csv(path, sep=sep, header=header, **{**CSV_KEEP_TEXT, **options})
 
 
-def read_csv_inferred(spark: SparkSession, path: str, *, header: bool = True, sep: str = ",") -> DataFrame:
+def read_csv_inferred(
+    spark: SparkSession, path: str, *, header: bool = True, sep: str = ",", **options: str
+) -> DataFrame:
     """CSV with types inferred from the data (an extra pass over the files)."""
-    return spark.read.csv(path, sep=sep, header=header, inferSchema=True, **CSV_KEEP_TEXT)
+    return spark.read.csv(path, sep=sep, header=header, inferSchema=True, **{**CSV_KEEP_TEXT, **options})
 
 
 def read_csv_with_schema(
-    spark: SparkSession, path: str, schema: StructType | str, *, header: bool = True, sep: str = ","
+    spark: SparkSession, path: str, schema: StructType | str, *, header: bool = True, sep: str = ",", **options: str
 ) -> DataFrame:
     """CSV bound by position to a declared schema; bad fields become NULL.
 
@@ -63,7 +68,7 @@ def read_csv_with_schema(
     """
     return (
         spark.read.schema(schema)
-        .options(header=header, sep=sep, mode="PERMISSIVE", enforceSchema=True, **CSV_KEEP_TEXT)
+        .options(header=header, sep=sep, mode="PERMISSIVE", enforceSchema=True, **{**CSV_KEEP_TEXT, **options})
         .csv(path)
     )
 

@@ -213,3 +213,14 @@ def test_file_entry_points(spark, tmp_path):
     assert hot == []  # the default province does not occur in this file
     totals = {r["city"]: r["TotalConfirmed"] for r in spark.read.parquet(str(out / "case_totals")).collect()}
     assert totals == {"Nam-gu": 40, "-": 7}
+
+
+def test_csv_reader_options_pass_through(spark, tmp_path):
+    # A made-up case file for the test.
+    path = tmp_path / "c.csv"
+    path.write_text("case_id,city,latitude\n1,-,-\n2,Jung-gu,37.5\n", encoding="utf-8")
+    kept = {r["case_id"]: (r["city"], r["latitude"]) for r in cases.read_case_csv(spark, str(path)).collect()}
+    assert kept == {1: ("-", "-"), 2: ("Jung-gu", "37.5")}
+    missing = cases.read_case_csv(spark, str(path), nullValue="-")
+    assert dict(missing.dtypes)["latitude"] == "double"
+    assert {r["case_id"]: r["city"] for r in missing.collect()} == {1: None, 2: "Jung-gu"}
