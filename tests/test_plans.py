@@ -59,3 +59,18 @@ def test_scan_reads_only_needed_columns(spark, data_root, job):
 def test_province_filter_reaches_the_scan(spark, data_root):
     df = cases.province_hotspots_job(spark, os.path.join(data_root, "sf0.001"))
     assert "EqualTo(province,Valdren)" in _plan(df)
+
+
+def test_first_orders_take_a_top_n_not_a_full_sort(spark, data_root):
+    from tabulon.plans import orders as order_plans
+
+    plan = _plan(order_plans.first_orders_job(spark, os.path.join(data_root, "sf0.001")))
+    assert "TakeOrderedAndProject" in plan
+
+
+@pytest.mark.parametrize(
+    "job", [orders.top_customers_with_ties_job, orders.top_products_with_ties_job, words.top_words_with_ties_job],
+    ids=lambda j: j.__name__,
+)
+def test_top_k_limits_rows_before_the_shuffle(spark, data_root, job):
+    assert "WindowGroupLimit" in _plan(job(spark, os.path.join(data_root, "sf0.001")))
