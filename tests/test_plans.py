@@ -74,3 +74,11 @@ def test_first_orders_take_a_top_n_not_a_full_sort(spark, data_root):
 )
 def test_top_k_limits_rows_before_the_shuffle(spark, data_root, job):
     assert "WindowGroupLimit" in _plan(job(spark, os.path.join(data_root, "sf0.001")))
+
+
+def test_kpis_need_no_expand(spark, data_root):
+    assert "Expand" not in _plan(orders.department_kpis_job(spark, os.path.join(data_root, "sf0.001")))
+
+
+def test_global_word_order_is_range_partitioned(spark, data_root):
+    assert "rangepartitioning" in _plan(words.words_by_frequency_job(spark, os.path.join(data_root, "sf0.001")))
