@@ -189,3 +189,9 @@ def test_json_leaves_out_an_all_null_column(spark, tmp_path):
     back = files.read_format(spark, str(tmp_path / "j"), "json")
     assert back.columns == ["id", "kept"]
     assert sorted(map(tuple, back.collect())) == [(1, "a"), (2, "")]
+
+
+def test_save_modes_when_both_inputs_hold_the_same_rows(spark, tmp_path):
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, v string")
+    rows = {r["mode"]: (r["outcome"], r["rows_after"]) for r in formats.save_mode_outcomes(spark, df, df, str(tmp_path)).collect()}
+    assert rows == {"overwrite": ("replaced", 2), "append": ("appended", 4), "ignore": ("kept", 2), "error": ("failed", 2)}
