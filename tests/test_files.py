@@ -195,3 +195,9 @@ def test_save_modes_when_both_inputs_hold_the_same_rows(spark, tmp_path):
     df = spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, v string")
     rows = {r["mode"]: (r["outcome"], r["rows_after"]) for r in formats.save_mode_outcomes(spark, df, df, str(tmp_path)).collect()}
     assert rows == {"overwrite": ("replaced", 2), "append": ("appended", 4), "ignore": ("kept", 2), "error": ("failed", 2)}
+
+
+def test_round_trip_refuses_nested_columns(spark, tmp_path):
+    df = spark.createDataFrame([(1, ["a"])], "id bigint, tags array<string>")
+    with pytest.raises(ValueError, match="tags"):
+        formats.format_roundtrip(spark, df, str(tmp_path / "rt"))
