@@ -201,3 +201,12 @@ def test_round_trip_refuses_nested_columns(spark, tmp_path):
     df = spark.createDataFrame([(1, ["a"])], "id bigint, tags array<string>")
     with pytest.raises(ValueError, match="tags"):
         formats.format_roundtrip(spark, df, str(tmp_path / "rt"))
+
+
+def test_convert_format_keeps_rows(spark, tmp_path):
+    df = spark.createDataFrame([(1, "a ", None), (2, "", 2.5)], "id bigint, s string, x double")
+    files.write_format(df, str(tmp_path / "p"), "parquet")
+    orc = files.convert_format(spark, str(tmp_path / "p"), "parquet", str(tmp_path / "o"), "orc")
+    assert files.same_rows(orc, df)
+    js = files.convert_format(spark, str(tmp_path / "o"), "orc", str(tmp_path / "j"), "json", schema=df.schema)
+    assert files.same_rows(js, df)
