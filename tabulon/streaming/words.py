@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tabulon.operators.keyed_table import read_keyed_table
+from tabulon.operators.keyed_table import SEGMENT_COLUMN, read_keyed_table
 from tabulon.plans.words import word_count
 
 LINES_SCHEMA = "line_id BIGINT, value STRING"
@@ -36,7 +36,7 @@ def start_word_count_stream(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("version", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-            f"{table_dir}/segment={batch_id}"
+            f"{table_dir}/{SEGMENT_COLUMN}={batch_id}"
         )
 
     writer = counts.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
