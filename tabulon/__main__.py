@@ -4,7 +4,8 @@
     python -m tabulon tabulon.plans.cases:case_totals_job /data/warehouse /data/reports/totals --format csv
 
 The job is any ``function(spark, data_dir) -> DataFrame``; its result is
-written to the output path in the chosen format and save mode.  Spark
+written to the output path in the chosen format and save mode (nested
+columns as JSON text in CSV).  Spark
 settings come from ``spark-submit`` / ``spark-defaults.conf`` as usual.
 """
 
@@ -15,7 +16,7 @@ import importlib
 
 from pyspark.sql import SparkSession
 
-from tabulon.sources.files import FORMATS, SAVE_MODES, write_format
+from tabulon.sources.files import FORMATS, SAVE_MODES, flatten_for_csv, write_format
 
 
 def _load(target: str):
@@ -35,6 +36,8 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"tabulon {args.job}").getOrCreate()
     result = _load(args.job)(spark, args.data_dir)
+    if args.format == "csv":
+        result = flatten_for_csv(result)
     options = {"header": "true"} if args.format == "csv" else {}
     write_format(result, args.out, args.format, args.mode, **options)
 

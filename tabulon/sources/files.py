@@ -99,6 +99,18 @@ def write_format(df: DataFrame, path: str, fmt: str, mode: str = "errorifexists"
     writer.options(**options).save(path)
 
 
+def flatten_for_csv(df: DataFrame) -> DataFrame:
+    """Array, struct and map columns as JSON text, since CSV holds flat values only."""
+    return df.select(
+        *[
+            F.to_json(F.col(f"`{f.name}`")).alias(f.name)
+            if f.dataType.typeName() in ("array", "struct", "map")
+            else F.col(f"`{f.name}`")
+            for f in df.schema.fields
+        ]
+    )
+
+
 def convert_format(
     spark: SparkSession,
     src: str,

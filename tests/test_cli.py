@@ -27,3 +27,10 @@ def test_runner_needs_a_function_path(data_root, tmp_path):
 def test_work_dirs_are_fresh_and_under_the_shared_root(spark):
     a, b = new_work_dir(spark, "job"), new_work_dir(spark, "job")
     assert a != b and a.startswith(shared_root(spark)) and b.startswith(shared_root(spark))
+
+
+def test_runner_writes_nested_results_as_csv(spark, data_root, tmp_path):
+    out = str(tmp_path / "kpis")
+    main(["tabulon.plans.orders:department_kpis_job", os.path.join(data_root, "sf0.001"), out, "--format", "csv"])
+    first = files.read_csv_header(spark, out).first()
+    assert first["product_catalogue"].startswith("[")
