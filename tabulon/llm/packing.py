@@ -85,18 +85,28 @@ def nonnegative_least_squares(a: np.ndarray, target: np.ndarray, steps: int = 60
     return np.maximum(x, 0)
 
 
-def length_patterns(lengths: set[int], capacity: int) -> list[tuple[int, ...]]:
-    """Patterns of up to three of ``lengths`` that add up to ``capacity``: each length with one or two near-equal others."""
+def length_patterns(lengths: set[int], capacity: int, most: int) -> list[tuple[int, ...]]:
+    """Patterns of up to ``most`` (2 or 3) ``lengths`` that add up to ``capacity``: each length with near-equal others."""
     found = {(capacity,)} | {tuple(sorted((a, capacity - a))) for a in range(1, capacity)}
-    found |= {tuple(sorted((a, (capacity - a) // 2, (capacity - a + 1) // 2))) for a in range(1, capacity - 1)}
+    if most > 2:
+        found |= {tuple(sorted((a, (capacity - a) // 2, (capacity - a + 1) // 2))) for a in range(1, capacity - 1)}
     return sorted(p for p in found if lengths.issuperset(p))
 
 
 def plan_packing(histogram: dict[int, int], capacity: int = CAPACITY) -> list[tuple[tuple[int, ...], int]]:
-    """Sequences as (lengths of their pieces, how many such sequences), using every piece exactly once."""
+    """Sequences as (lengths of their pieces, how many such sequences), using every piece exactly once.
+
+    Patterns of two suit corpora of long pieces, patterns of three those of
+    short ones; the plan with fewer sequences wins.
+    """
+    plans = [_plan(histogram, capacity, most) for most in (2, 3)]
+    return min(plans, key=lambda plan: sum(n for _, n in plan))
+
+
+def _plan(histogram: dict[int, int], capacity: int, most: int) -> list[tuple[tuple[int, ...], int]]:
     left = Counter(histogram)
     plan: list[tuple[tuple[int, ...], int]] = []
-    if patterns := length_patterns(set(histogram), capacity):
+    if patterns := length_patterns(set(histogram), capacity, most):
         uses = np.zeros((capacity + 1, len(patterns)))
         for j, p in enumerate(patterns):
             for length in p:
