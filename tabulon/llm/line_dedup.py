@@ -66,7 +66,8 @@ def line_links(lines: DataFrame, docs: DataFrame, edits: int) -> DataFrame:
     centres = rows.groupBy("key").agg(F.min("line_id").alias("centre"), F.count("*").alias("n")).filter("n > 1")
     order = Window.partitionBy("key").orderBy("line_id")
     others = F.array_compact(F.array("centre", *[F.lead("line_id", i).over(order) for i in range(1, NEIGHBOURS + 1)]))
-    spokes = rows.join(centres, "key").select(F.col("line_id").alias("a"), F.explode(F.array_distinct(others)).alias("b"))
+    listed = rows.join(centres, "key").select(F.col("line_id").alias("a"), others.alias("others"))
+    spokes = listed.select("a", F.explode(F.array_distinct("others")).alias("b"))
     ordered = spokes.filter("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     pairs = _kept(ordered.distinct(), "line-pairs")
 
