@@ -116,13 +116,13 @@ def line_report(docs: DataFrame, edits: int = EDITS, *, id_col: str = "doc_id",
 
 
 def without_repeated_lines(docs: DataFrame, edits: int = EDITS, most: float = MOST_REPEATED) -> DataFrame:
-    """The documents (doc_id, text) without their repeated lines, unless more than ``most`` of the lines repeat."""
-    found = repeated_lines(docs, edits).withColumnRenamed("doc_id", "id").select("id", "repeated")
-    lines = F.split("text", "\n", -1)
-    rest = F.array_join(F.filter(lines, lambda x, i: ~F.array_contains("repeated", i)), "\n")
-    few = F.size("repeated") <= most * F.size(lines)
-    joined = docs.join(found, F.col("doc_id") == F.col("id"), "left")
-    return joined.select("doc_id", F.when(few & (F.size("repeated") > 0), rest).otherwise(F.col("text")).alias("text"))
+    """``docs`` (doc_id, text and others) without their repeated lines, unless more than ``most`` of the lines repeat."""
+    found = repeated_lines(docs.select("doc_id", "text"), edits).select(F.col("doc_id").alias("_id"), F.col("repeated").alias("_repeated"))
+    lines, repeated = F.split("text", "\n", -1), F.col("_repeated")
+    rest = F.array_join(F.filter(lines, lambda x, i: ~F.array_contains(repeated, i)), "\n")
+    few = (F.size(repeated) > 0) & (F.size(repeated) <= most * F.size(lines))
+    joined = docs.join(found, F.col("doc_id") == F.col("_id"), "left")
+    return joined.withColumn("text", F.when(few, rest).otherwise(F.col("text"))).drop("_id", "_repeated")
 
 
 def line_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -161,20 +161,20 @@ def rule_spans(text: Column, rule: Rule, order: int) -> Column:
 
 
 def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """``docs`` (doc_id, text) with ``spans``: sorted structs (start, kind, end), kind numbering ``rules``."""
+    """``docs`` (doc_id, text and others) with ``spans``: sorted structs (start, kind, end), kind numbering ``rules``."""
     queries = {r.kind: q for r in rules if (q := trigram_query(r.pattern))}
     docs = docs.withColumn("text", F.coalesce("text", F.lit("")))
     path = new_work_dir(docs.sparkSession, "secret-candidates")
-    index = trigram_index(docs, sorted({g for q in queries.values() for a in q for g in a}))
+    index = trigram_index(docs.select("doc_id", "text"), sorted({g for q in queries.values() for a in q for g in a}))
     candidates(index, queries).write.parquet(path)
-    found = docs.sparkSession.read.parquet(path).withColumnRenamed("doc_id", "candidate")
-    joined = docs.join(found, F.col("doc_id").eqNullSafe(F.col("candidate")), "left")
+    found = docs.sparkSession.read.parquet(path).toDF("_candidate", "_kinds")
+    joined = docs.join(found, F.col("doc_id").eqNullSafe(F.col("_candidate")), "left")
     spans = [
-        F.when(F.array_contains("kinds", r.kind), rule_spans(F.col("text"), r, i)) if r.kind in queries else rule_spans(F.col("text"), r, i)
+        F.when(F.array_contains("_kinds", r.kind), rule_spans(F.col("text"), r, i)) if r.kind in queries else rule_spans(F.col("text"), r, i)
         for i, r in enumerate(rules)
     ]
     every = F.sort_array(F.flatten(F.array_compact(F.array(*spans))))
-    return joined.select("doc_id", "text", every.alias("spans"))
+    return joined.withColumn("spans", every).drop("_candidate", "_kinds")
 
 
 def secret_report(docs: DataFrame, rules: Sequence[Rule] = RULES, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -200,14 +200,15 @@ def secret_report(docs: DataFrame, rules: Sequence[Rule] = RULES, *, id_col: str
 
 
 def redact(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """The documents (doc_id, text) with the value of every secret replaced by ``[secret]``.
+    """``docs`` (doc_id, text and others) with the value of every secret replaced by ``[secret]``.
 
     Texts without a secret stay as they are.
     """
     clean = F.col("text")
     for r in rules:
         clean = F.regexp_replace(clean, r.redacted_pattern or r.pattern, r.redacted)
-    return find_secrets(docs, rules).select("doc_id", F.when(F.size("spans") > 0, clean).otherwise(F.col("text")).alias("text"))
+    found = find_secrets(docs, rules)
+    return found.withColumn("text", F.when(F.size("spans") > 0, clean).otherwise(F.col("text"))).drop("spans")
 
 
 def secrets_job(spark: SparkSession, data_dir: str) -> DataFrame:
