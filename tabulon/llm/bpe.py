@@ -35,7 +35,7 @@ from tabulon.sources.tables import read_table
 
 #: Words compiled into the lexicon at most; any further one is merged.
 LEXICON_WORDS = 50_000
-CHUNK_CHARS = 2_000_000
+CHUNK_CHARS = 1_000_000
 #: Blocks with letters added to Unicode lately, on whose class libraries differ.
 YOUNG_LETTERS = regex.compile("[԰-῿⁰-₟Ꟁ-꯿\U00010780-\U0010ffff]")
 
@@ -139,6 +139,8 @@ def ship_lexicon(spark: SparkSession, words: list[str], path: str) -> str:
     ids = load_encoder(path)(words)
     data = compile_lexicon({w.encode(): i for w, i in zip(words, ids)})
     name = f"lexicon-{hashlib.sha256(data.tobytes()).hexdigest()[:20]}.npy"
+    if any(known.endswith(name) for known in spark.sparkContext.listFiles):
+        return name
     file = os.path.join(tempfile.mkdtemp(prefix="lexicon-"), name)
     np.save(file, data)
     spark.sparkContext.addFile(file)
