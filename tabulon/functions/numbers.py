@@ -11,14 +11,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional sign and digits.
-WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 # An optional minus sign and digits.
-SIGNED_DIGITS = r"^-?[0-9]+$"
+SIGNED_DIGITS = r"^-?[0-9]+\z"
 # An optional sign, digits and at most one decimal point, with a digit somewhere.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
 
-# Money is summed as a decimal with this many digits so that totals are exact.
-MONEY_TYPE = "decimal(20,2)"
+# Money is summed with this many digits and rounded afterwards, so that totals are exact.
+MONEY_TYPE = "decimal(38,10)"
 
 
 def _col(c: Column | str) -> Column:
@@ -49,7 +49,7 @@ def decimal_text(text: Column | str, *, trim: bool = True) -> Column:
 
 
 def money(amount: Column | str) -> Column:
-    """A double amount as an exact two-place decimal.
+    """A double amount as an exact decimal, not rounded to cents.
 
     The double's shortest decimal form is used, so 48.94 stays 48.94.
     """

@@ -24,10 +24,14 @@ def lg_k_for(rsd: float) -> int:
     """Sketch size (log2 of the bucket count) reaching relative error ``rsd``."""
     if rsd <= 0:
         raise ValueError("rsd must be positive")
-    return min(MAX_LG_K, max(MIN_LG_K, math.ceil(2 * math.log2(1.04 / rsd))))
+    lg_k = max(MIN_LG_K, math.ceil(2 * math.log2(1.04 / rsd)))
+    if lg_k > MAX_LG_K:
+        raise ValueError(f"no sketch reaches relative error {rsd}; the least is {1.04 / 2 ** (MAX_LG_K / 2):.5f}")
+    return lg_k
 
 
 def distinct_estimate(col: Column | str, rsd: float = 0.05) -> Column:
     """Estimated number of distinct non-NULL values, as bigint."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k_for(rsd))).cast("bigint")
+    hashed = F.when(c.isNotNull(), F.xxhash64(c))  # the sketch itself would leave out empty strings
+    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, lg_k_for(rsd))).cast("bigint")

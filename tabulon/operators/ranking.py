@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabulon.sources.workdir import new_work_dir
+
 
 def _cols(names: Sequence[str] | str | None) -> list[str]:
     if names is None:
@@ -124,7 +126,10 @@ def global_dense_rank(
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     values = df.select(F.col(value).alias("_value")).where(F.col("_value").isNotNull()).distinct()
-    ranged = values.repartitionByRange(n, F.col("_value").desc()).withColumn("_part", F.spark_partition_id())
+    # Ranges are sampled anew whenever they are computed, so they are written once and read from there.
+    folder = new_work_dir(spark, "ranked-ranges")
+    values.repartitionByRange(n, F.col("_value").desc()).withColumn("_part", F.spark_partition_id()).write.parquet(folder)
+    ranged = spark.read.parquet(folder)
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(F.col("_value").desc()))
     )

@@ -338,10 +338,10 @@ def department_kpis(
     )
     products = per_product.groupBy(F.col("department").alias("product_department")).agg(
         F.count(F.lit(1)).alias("unique_products"),
-        F.min_by("product", F.when(F.col("first_ts").isNotNull(), F.struct("first_ts", "product"))).alias(
+        F.min_by("product", F.struct(F.col("first_ts").isNull(), "first_ts", "product")).alias(
             "first_product_seen"
         ),
-        F.max_by("product", F.when(F.col("last_ts").isNotNull(), F.struct("last_ts", "product"))).alias(
+        F.max_by("product", F.struct(F.col("last_ts").isNotNull(), "last_ts", "product")).alias(
             "last_product_seen"
         ),
         F.sort_array(F.collect_list(F.struct("product", "n"))).alias("pairs"),
@@ -604,6 +604,11 @@ def latest_feed_time(feed: DataFrame) -> dt.datetime | None:
     return latest["latest"] if latest else None
 
 
+def run_clock() -> dt.datetime:
+    """The time of the run, in UTC; read once per run."""
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
 def stamp_run_audit(df: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Stamp run metadata from one run clock onto every row of ``df``."""
     return df.withColumns(audit_columns(as_of))
@@ -612,10 +617,9 @@ def stamp_run_audit(df: DataFrame, as_of: dt.datetime) -> DataFrame:
 def order_count_audit(feed: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
     """One row: distinct orders of the feed, stamped with the run clock.
 
-    ``as_of`` defaults to the newest feed record time, so reruns agree.
+    ``as_of`` defaults to the time of the run.
     """
-    if as_of is None:
-        as_of = latest_feed_time(feed)
+    as_of = as_of or run_clock()
     counted = feed.agg(F.count_distinct("order_id").alias("total_orders"))
     return stamp_run_audit(counted, as_of)
 
@@ -658,7 +662,8 @@ def revenue_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stamp_run_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return order_count_audit(read_feed(spark, data_dir))
+    feed = read_feed(spark, data_dir)
+    return order_count_audit(feed, latest_feed_time(feed))
 
 
 def orders_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,7 +97,7 @@ def people_salary_stats(people: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("persons"),
             F.count("known_salary").alias("known"),
-            round_half_up(F.avg(F.col("known_salary").cast("decimal(20,0)")), 2).alias("avg_salary"),
+            round_half_up(F.avg(F.col("known_salary").cast("decimal(28,10)")), 2).alias("avg_salary"),
             round_half_up(F.stddev_samp("known_salary"), 2).alias("stddev_salary"),
             round_half_up(F.var_samp("known_salary"), 2).alias("variance_salary"),
             round_half_up(F.skewness("known_salary"), 4).alias("skewness_salary"),

@@ -57,7 +57,7 @@ def sales_batch_report(
     row.  Returns the enriched orders (without audit columns) read back.
     """
     if as_of is None:
-        as_of = orders.latest_feed_time(feed)
+        as_of = orders.latest_feed_time(feed) or orders.run_clock()
     stamp = orders.audit_columns(as_of)
 
     current_path = f"{out_dir}/current_orders"

@@ -50,21 +50,21 @@ def parse_records(records: DataFrame) -> DataFrame:
     line, ``field_count`` or ``bad_number`` otherwise).
     """
     parts = F.split(F.col("value"), ",", -1)
-    parsed = records.withColumns(
-        {
-            "field_count": F.size(parts),
-            "transaction_id": long_text(_field(parts, 0)),
-            "customer_id": int_text(_field(parts, 1), signs=WHOLE_NUMBER),
-            "product_id": int_text(_field(parts, 2), signs=WHOLE_NUMBER),
-            "product_name": _field(parts, 3),
-            "category": _field(parts, 4),
-            "price": decimal_text(_field(parts, 5)),
-            "price_exact": F.when(
-                decimal_text(_field(parts, 5)).isNotNull(), strip_spaces(_field(parts, 5)).try_cast("decimal(30,10)")
-            ),
-            "quantity": int_text(_field(parts, 6), signs=WHOLE_NUMBER),
-        }
-    )
+    typed = {
+        "field_count": F.size(parts),
+        "transaction_id": long_text(_field(parts, 0)),
+        "customer_id": int_text(_field(parts, 1), signs=WHOLE_NUMBER),
+        "product_id": int_text(_field(parts, 2), signs=WHOLE_NUMBER),
+        "product_name": _field(parts, 3),
+        "category": _field(parts, 4),
+        "price": decimal_text(_field(parts, 5)),
+        "price_exact": F.when(
+            decimal_text(_field(parts, 5)).isNotNull(), strip_spaces(_field(parts, 5)).try_cast("decimal(38,6)")
+        ),
+        "quantity": int_text(_field(parts, 6), signs=WHOLE_NUMBER),
+    }
+    # A generator of one row: filters on its fields stay above it, so each line is parsed once.
+    parsed = records.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in typed.items()]))))
     numbers_ok = (
         F.col("transaction_id").isNotNull()
         & F.col("customer_id").isNotNull()
@@ -127,7 +127,9 @@ def category_revenue(records: DataFrame) -> DataFrame:
     return valid.groupBy("category").agg(
         F.count(F.lit(1)).alias("transactions"),
         F.sum(F.col("quantity").cast("bigint")).alias("units"),
-        round_half_up(F.sum(F.col("price_exact") * F.col("quantity")), 2).alias("revenue"),
+        F.when(F.count("price_exact") == F.count("price"), round_half_up(F.sum(F.col("price_exact") * F.col("quantity")), 2))
+        .otherwise(round_half_up(F.sum(F.col("price") * F.col("quantity")), 2))  # a price beyond 32 digits
+        .alias("revenue"),
         F.count_distinct("customer_id").alias("customers"),
     )
 

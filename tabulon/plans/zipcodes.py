@@ -81,12 +81,13 @@ def zipcode_bad_fields(lines: DataFrame) -> DataFrame:
     parsed = lines.select(
         "line_no",
         field_count("value").alias("field_count"),
-        F.from_csv("value", _TEXT_SCHEMA, {"mode": "PERMISSIVE", "escape": '"'}).alias("f"),
+        # A generator of one row: the filter below stays above it, so each line is parsed once.
+        F.inline(F.array(F.from_csv("value", _TEXT_SCHEMA, {"mode": "PERMISSIVE", "escape": '"'}))),
     )
     none = F.array().cast("array<string>")
     failing = [
         F.when(
-            F.col(f"f.`{f.name}`").isNotNull() & ~_fits(F.col(f"f.`{f.name}`"), f.dataType), F.array(F.lit(f.name))
+            F.col(f"`{f.name}`").isNotNull() & ~_fits(F.col(f"`{f.name}`"), f.dataType), F.array(F.lit(f.name))
         ).otherwise(none)
         for f in ZIPCODE_SCHEMA.fields
         if not isinstance(f.dataType, StringType)

@@ -27,7 +27,6 @@ same result.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -37,6 +36,7 @@ from tabulon.functions.timestamps import parse_wallclock
 from tabulon.plans.orders import FEED_SCHEMA
 
 SNAPSHOT = "batch"
+REVENUE_TYPE = "DECIMAL(38,8)"
 _VERSION_FIELDS = ("feed_ts", "department", "customer_id", "amount", "order_ts")
 
 
@@ -71,7 +71,7 @@ def _deltas(changes: DataFrame, key: str) -> DataFrame:
     amount = money("amount")
     return changes.groupBy(key).agg(
         F.sum("sign").alias("orders"),
-        F.sum(F.col("sign") * amount).alias("revenue"),
+        F.sum(F.when(F.col("sign") < 0, -amount).otherwise(amount)).cast(REVENUE_TYPE).alias("revenue"),
         F.sum(F.when(amount.isNotNull(), F.col("sign")).otherwise(0)).alias("amounts"),
     )
 
@@ -90,7 +90,7 @@ def _fold(previous: DataFrame | None, deltas: DataFrame, key: str) -> DataFrame:
     return joined.select(
         F.coalesce(F.col(key), F.col("delta_key")).alias(key),
         (F.coalesce("orders", F.lit(0)) + F.coalesce("d_orders", F.lit(0))).alias("orders"),
-        (F.coalesce("revenue", F.lit(0)) + F.coalesce("d_revenue", F.lit(0))).alias("revenue"),
+        (F.coalesce("revenue", F.lit(0)) + F.coalesce("d_revenue", F.lit(0))).cast(REVENUE_TYPE).alias("revenue"),
         (F.coalesce("amounts", F.lit(0)) + F.coalesce("d_amounts", F.lit(0))).alias("amounts"),
     )
 
@@ -101,13 +101,13 @@ _TOTALS_KEY = {"daily": "order_date", "department": "department"}
 # (department, customer) deltas (kind pair), so a batch writes it in one job.
 STATE_SCHEMA = (
     "kind STRING, order_date DATE, department STRING, customer_id STRING, "
-    "orders BIGINT, revenue DECIMAL(38,2), amounts BIGINT, delta BIGINT"
+    f"orders BIGINT, revenue {REVENUE_TYPE}, amounts BIGINT, delta BIGINT"
 )
 _STATE_COLUMNS = ("kind", "order_date", "department", "customer_id", "orders", "revenue", "amounts", "delta")
 
 
 def _previous_state(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
-    """The state written by batch ``batch_id - 1``, if any.
+    """The state written by batch ``batch_id - 1``; None only for the first batch.
 
     Every batch writes its state, and Spark starts batch N only after batch
     N - 1 committed, so the previous state is found by name without
@@ -115,10 +115,7 @@ def _previous_state(spark: SparkSession, folder: str, batch_id: int) -> DataFram
     """
     if batch_id == 0:
         return None
-    try:
-        return spark.read.schema(STATE_SCHEMA).parquet(f"{folder}/{SNAPSHOT}={batch_id - 1}")
-    except AnalysisException:
-        return None
+    return spark.read.schema(STATE_SCHEMA).parquet(f"{folder}/{SNAPSHOT}={batch_id - 1}")
 
 
 def _as_state(df: DataFrame, kind: str) -> DataFrame:

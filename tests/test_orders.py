@@ -194,7 +194,8 @@ def test_run_audit_ignores_the_session_zone(spark):
     before = spark.conf.get("spark.sql.session.timeZone")
     try:
         spark.conf.set("spark.sql.session.timeZone", "America/New_York")
-        row = orders.order_count_audit(_feed(spark, rows)).first()
+        feed = _feed(spark, rows)
+        row = orders.order_count_audit(feed, orders.latest_feed_time(feed)).first()
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert row["run_ts_fmt"] == "2024-03-10 02:30:05" and row["run_hour"] == 2 and row["dow"] == 1
