@@ -140,7 +140,8 @@ def confirmed_links(buckets: DataFrame, bands: DataFrame, sets: DataFrame, perce
     for _ in range(BANDS):
         drawn = F.struct(F.xxhash64("bucket", "doc_id").alias("draw"), F.col("doc_id"))
         ends = F.array(F.min(drawn)["doc_id"], F.max(drawn)["doc_id"])
-        centres = buckets.groupBy("bucket").agg(ends.alias("ends")).select("bucket", F.explode("ends").alias("centre"))
+        centres = buckets.groupBy("bucket").agg(ends.alias("ends"), F.count("*").alias("n"))
+        centres = centres.select("bucket", "n", F.explode("ends").alias("centre"))
         spokes = buckets.join(centres, "bucket").filter("doc_id != centre")
         spokes = _kept(spokes.withColumns({"a": F.least("doc_id", "centre"), "b": F.greatest("doc_id", "centre")}), "spokes")
         own = sets.select(F.col("doc_id").alias("a"), F.col("set").alias("own"))
@@ -150,7 +151,8 @@ def confirmed_links(buckets: DataFrame, bands: DataFrame, sets: DataFrame, perce
         pairs = spokes.select("a", "b").distinct().join(own, "a").join(other, "b")
         judged = _kept(pairs.select("a", "b", alike.alias("linked")), "judged-pairs")
         links.append(judged.filter("linked").select("a", "b"))
-        if judged.filter("not linked").isEmpty():
+        spokes = spokes.filter("n > 3")  # two centres have met every member of a smaller bucket
+        if spokes.isEmpty():
             break
         met = spokes.join(judged, ["a", "b"]).groupBy("bucket", "next", "doc_id").agg(F.bool_or("linked").alias("linked"))
         finer = F.xxhash64("bucket", F.get("bands", F.col("next")))

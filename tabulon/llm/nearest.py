@@ -100,7 +100,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, *, id_col: str = "v
     whole = spark.read.parquet(folder)
 
     chosen = whole.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).collect()
-    pivots = np.array([r.v for r in chosen], float).reshape(len(chosen), -1)
+    pivots = np.array([r.v for r in chosen], float)
     table = with_pivot_distances(whole, pivots)
     rows, queries = whole.agg(F.count("*"), F.count_if(is_query)).first()
     blocks, query_blocks = rows // BLOCK_ROWS + 1, queries // BLOCK_ROWS + 1
