@@ -27,7 +27,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabulon.sources.tables import read_table
@@ -131,6 +131,20 @@ def _kept(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.parquet(folder)
 
 
+def merged_stars(links: DataFrame) -> DataFrame:
+    """Links (a, b) that connect the same documents as ``links`` (a, b, member), with far fewer distinct rows.
+
+    A member stays linked with the smallest of its centres only; that centre takes
+    over the links to the others, where those of many members coincide.  A member
+    has at most two centres per band.
+    """
+    centre = F.when(F.col("member") == F.col("a"), F.col("b")).otherwise(F.col("a"))
+    rows = links.select("member", centre.alias("centre"))
+    rows = rows.withColumn("first", F.min("centre").over(Window.partitionBy("member")))
+    end = F.when(F.col("centre") == F.col("first"), F.col("member")).otherwise(F.col("centre"))
+    return rows.select(F.least("first", end).alias("a"), F.greatest("first", end).alias("b"))
+
+
 def confirmed_links(buckets: DataFrame, bands: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Links (a, b) between members of ``buckets`` (bucket, next, doc_id) whose ``sets`` are alike enough.
 
@@ -148,13 +162,13 @@ def confirmed_links(buckets: DataFrame, bands: DataFrame, sets: DataFrame, perce
         other = sets.select(F.col("doc_id").alias("b"), F.col("set").alias("other"))
         common = F.size(F.array_intersect("own", "other"))
         alike = 100 * common >= percent * (F.size("own") + F.size("other") - common)
-        pairs = spokes.select("a", "b").distinct().join(own, "a").join(other, "b")
-        judged = _kept(pairs.select("a", "b", alike.alias("linked")), "judged-pairs")
-        links.append(judged.filter("linked").select("a", "b"))
+        pairs = spokes.groupBy("a", "b").agg(F.min("doc_id").alias("member")).join(own, "a").join(other, "b")
+        judged = _kept(pairs.select("a", "b", "member", alike.alias("linked")), "judged-pairs")
+        links.append(merged_stars(judged.filter("linked")))
         spokes = spokes.filter("n > 3")  # two centres have met every member of a smaller bucket
         if spokes.isEmpty():
             break
-        met = spokes.join(judged, ["a", "b"]).groupBy("bucket", "next", "doc_id").agg(F.bool_or("linked").alias("linked"))
+        met = spokes.join(judged.drop("member"), ["a", "b"]).groupBy("bucket", "next", "doc_id").agg(F.bool_or("linked").alias("linked"))
         finer = F.xxhash64("bucket", F.get("bands", F.col("next")))
         left = met.filter("not linked").join(bands, "doc_id")
         buckets = left.select(finer.alias("bucket"), ((F.col("next") + 1) % BANDS).alias("next"), "doc_id")

@@ -132,6 +132,28 @@ def test_near_duplicate_groups(docs):
     assert found[2].n_shingles == 0 and found[4].n_shingles == 1
 
 
+def test_large_group_of_near_duplicates_equals_brute_force(spark):
+    """A family of texts that each change one word, and a chain whose ends are alike only through the middle."""
+    base = [f"w{i}" for i in range(90)]
+    texts = {i: [*base[:i], f"x{i}", *base[i + 1 :]] for i in range(60)}
+    texts |= {100 + i: [f"c{j}" for j in range(6 * i, 6 * i + 80)] for i in range(8)}
+    sets = {i: set(zip(t, t[1:])) for i, t in texts.items()}
+    root = {i: i for i in texts}
+    for _ in texts:
+        for i, a in sets.items():
+            root[i] = min(root[j] for j, b in sets.items() if 100 * len(a & b) >= 80 * len(a | b))
+    df = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    found = rows_by(near_duplicates.near_duplicates(df, words=2))
+    assert {i: r.component_id for i, r in found.items()} == root
+
+
+def test_merged_stars_connect_the_same_documents(spark):
+    links = [(c, m, m) for m in range(10, 40) for c in range(m % 3, 8)]
+    merged = near_duplicates.merged_stars(spark.createDataFrame(links, "a long, b long, member long")).distinct()
+    assert merged.count() == 30 + 7 + 6 + 5
+    assert {r.root for r in near_duplicates.components(merged).collect()} == {0}
+
+
 def test_top_k_is_exact(spark):
     rng = np.random.default_rng(3)
     vectors = [(i, [float(x) for x in rng.normal(size=8)]) for i in range(300)]
