@@ -75,6 +75,29 @@ def clubs_player_sets(clubs: DataFrame) -> DataFrame:
     )
 
 
+def _player_lists(players: DataFrame) -> DataFrame:
+    """Each club's players in ``pos`` order, as (list_club, names)."""
+    return players.groupBy(F.col("club_id").alias("list_club")).agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("pos", "player"))), lambda e: e["player"]).alias("names")
+    )
+
+
+def nest_clubs(flat: DataFrame, players: DataFrame) -> DataFrame:
+    """Club records with a trophy struct and a player list, from a flat club and a flat player table.
+
+    Neither is ever NULL: unknown counts are NULL inside the struct, and a club
+    without players has an empty list.
+    """
+    joined = flat.join(_player_lists(players), F.col("club_id") == F.col("list_club"), "left")
+    return joined.select(
+        "club_id",
+        F.struct(*TROPHIES).alias("trophies_won"),
+        F.coalesce("names", F.array().cast("array<string>")).alias("players_famous"),
+        "clubs_name",
+        "position_this_season",
+    )
+
+
 def rebuild_clubs(flat: DataFrame, players: DataFrame) -> DataFrame:
     """Nested club records rebuilt from ``clubs_flatten`` and ``clubs_players_exploded`` rows.
 
@@ -83,9 +106,7 @@ def rebuild_clubs(flat: DataFrame, players: DataFrame) -> DataFrame:
     NULL when the flat ``players`` count is NULL, empty when it is 0.  The
     list is gathered per club, so its size is the club's own list.
     """
-    lists = players.groupBy(F.col("club_id").alias("list_club")).agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("pos", "player"))), lambda e: e["player"]).alias("names")
-    )
+    lists = _player_lists(players)
     trophies = F.struct(*[F.col(t.lower()).alias(t) for t in TROPHIES])
     no_trophies = F.col("ucl").isNull() & F.col("premier").isNull() & F.col("europa").isNull()
     joined = flat.join(lists, flat["club_id"] == lists["list_club"], "left")
