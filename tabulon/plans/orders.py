@@ -271,9 +271,17 @@ def first_orders(feed: DataFrame, n: int = 5) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def department_kpis(
-    feed: DataFrame, *, rsd: float = 0.05, deduplicated: bool = False, with_order_list: bool = True
-) -> DataFrame:
+def department_product_orders(feed: DataFrame, *, deduplicated: bool = False) -> DataFrame:
+    """Current orders per department and product, one row each.
+
+    Holds what ``all_orders_products`` of the department measures lists, in a
+    form that stays small per row however many orders a department has.
+    """
+    orders = current_orders(feed, ["department", "product"], deduplicated=deduplicated)
+    return orders.where(F.col("product").isNotNull()).groupBy("department", "product").agg(F.count(F.lit(1)).alias("orders"))
+
+
+def department_kpis(feed: DataFrame, *, rsd: float = 0.05, deduplicated: bool = False) -> DataFrame:
     """Seventeen order measures per department, highest revenue first.
 
     Four branches read the same current-orders exchange and are joined on
@@ -289,8 +297,8 @@ def department_kpis(
       order time (ties broken by product name) are built.  The collect step
       sees each product once per department.
 
-    ``all_orders_products`` is as long as the department's order count; pass
-    ``with_order_list=False`` to leave it NULL on very large feeds.
+    ``all_orders_products`` is as long as the department's order count;
+    ``department_product_orders`` gives the same content as rows.
     """
     orders = with_parsed_times(
         current_orders(feed, ["customer_id", "department", "product", "amount", "order_ts"], deduplicated=deduplicated)
@@ -368,12 +376,8 @@ def department_kpis(
         "first_product_seen",
         "last_product_seen",
         F.coalesce(F.transform("pairs", lambda p: p["product"]), empty).alias("product_catalogue"),
-        (
-            F.coalesce(
-                F.flatten(F.transform("pairs", lambda p: F.array_repeat(p["product"], p["n"].cast("int")))), empty
-            )
-            if with_order_list
-            else F.lit(None).cast("array<string>")
+        F.coalesce(
+            F.flatten(F.transform("pairs", lambda p: F.array_repeat(p["product"], p["n"].cast("int")))), empty
         ).alias("all_orders_products"),
         round_half_up("distinct_dec", 2).alias("revenue_distinct_amounts"),
     ).orderBy(F.col("total_revenue").desc_nulls_last(), F.col("department").asc_nulls_first())
@@ -645,6 +649,10 @@ def department_kpis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return department_kpis(read_feed(spark, data_dir))
 
 
+def department_product_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return department_product_orders(read_feed(spark, data_dir))
+
+
 def rep_rankings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep_rankings(read_feed(spark, data_dir))
 

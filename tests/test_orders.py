@@ -183,10 +183,14 @@ def test_revisions_ignore_identical_resends(spark):
     assert [(r["order_id"], r["records"], r["versions"], r["changed_fields"]) for r in got] == [(2, 2, 2, ["ship_ts"])]
 
 
-def test_kpis_can_leave_out_the_order_list(spark, data_root):
-    feed = orders.read_feed(spark, os.path.join(data_root, "sf0.001"))
-    rows = orders.department_kpis(feed, with_order_list=False).collect()
-    assert rows and all(r["all_orders_products"] is None for r in rows)
+def test_product_orders_hold_the_order_lists(spark, data_root):
+    feed = orders.read_feed(spark, os.path.join(data_root, "odd"))
+    kpis = orders.department_kpis(feed).collect()
+    listed = {(r["department"], p): r["all_orders_products"].count(p) for r in kpis for p in r["all_orders_products"]}
+    found = orders.department_product_orders(feed).collect()
+    assert listed and {(r["department"], r["product"]): r["orders"] for r in found} == listed
+    revenues = [r["total_revenue"] for r in kpis if r["total_revenue"] is not None]
+    assert revenues == sorted(revenues, reverse=True)
 
 
 def test_run_audit_ignores_the_session_zone(spark):

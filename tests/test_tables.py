@@ -88,3 +88,12 @@ def test_clubs_rebuild_round_trip(spark, data_root, folder):
                            & raw["trophies_won.Europa"].isNull()))
     from tabulon.sources.files import same_rows
     assert same_rows(rebuilt.join(original.select("club_id"), "club_id", "left_semi"), original)
+
+
+def test_reports_come_in_their_promised_order(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.01")
+    totals = [r["TotalConfirmed"] for r in cases.case_totals_job(spark, data_dir).collect()]
+    known = [t for t in totals if t is not None]
+    assert known == sorted(known)
+    counts = [(r["count"], r["word"].encode()) for r in words.words_by_frequency_job(spark, data_dir).collect()]
+    assert counts == sorted(counts)
