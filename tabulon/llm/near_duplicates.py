@@ -5,12 +5,13 @@
    keeps its smallest hash, and an empty bin borrows from the first filled
    one in an order of its own.  Runs of bins make the bands.
 2. Texts with equal sets are one class and go on as one row.
-3. Classes meeting in a band's bucket are linked to one of them, drawn per
-   band, so a bucket of n classes costs n - 1 pairs.  Pairs are confirmed on
-   the full sets.  Members that the centre doesn't confirm form the bucket
-   again without it, until none is left over.
-4. Confirmed links are closed transitively.
+3. Classes meeting in a band's bucket are compared on the full sets: all pairs
+   of a short bucket; in a long one each member with the one that meets most
+   others, as the original of edited copies does.
+4. Confirmed links are closed transitively.  Where members of a long bucket are
+   still apart, every pair across its groups is compared too, in blocks.
 
+So every pair that shares a bucket is either compared or connected already.
 At the default bands a pair at the threshold shares a bucket with probability
 0.999997, a closer one with a higher one still.
 
@@ -22,7 +23,6 @@ rows are copies; texts are read whole; an empty table gives an empty result.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +37,10 @@ BANDS, ROWS = 32, 5
 BINS = BANDS * ROWS
 SHINGLE_WORDS = 5
 PERCENT = 80
+#: All pairs of a bucket of up to so many members are compared at once.
+SHORT = 8
+#: Members that are still apart in longer ones are compared in blocks of about so many.
+BLOCK = 100
 ODD = 0x9E3779B97F4A7C15
 
 
@@ -136,7 +140,7 @@ def merged_stars(links: DataFrame) -> DataFrame:
 
     A member stays linked with the smallest of its centres only; that centre takes
     over the links to the others, where those of many members coincide.  A member
-    has at most two centres per band.
+    has less than ``SHORT`` centres per band.
     """
     centre = F.when(F.col("member") == F.col("a"), F.col("b")).otherwise(F.col("a"))
     rows = links.select("member", centre.alias("centre"))
@@ -145,34 +149,84 @@ def merged_stars(links: DataFrame) -> DataFrame:
     return rows.select(F.least("first", end).alias("a"), F.greatest("first", end).alias("b"))
 
 
-def confirmed_links(buckets: DataFrame, bands: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """Links (a, b) between members of ``buckets`` (bucket, next, doc_id) whose ``sets`` are alike enough.
-
-    ``next`` numbers the band that deals a bucket's unconfirmed members anew.
+def first_pairs(buckets: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b, member) of ``buckets`` (bucket, n, doc_id): all of short ones, one star for each long one."""
+    short, long = buckets.filter(F.col("n") <= SHORT), buckets.filter(F.col("n") > SHORT)
+    others = short.select("bucket", F.col("doc_id").alias("b"))
+    whole = short.select("bucket", F.col("doc_id").alias("a")).join(others, "bucket").filter("a < b").select("a", "b", F.col("b").alias("member"))
+    met = long.groupBy("doc_id").agg(F.sum("n").alias("met"))
+    centres = long.join(met, "doc_id").groupBy("bucket").agg(F.max(F.struct("met", "doc_id"))["doc_id"].alias("centre"))
+    spokes = long.join(centres, "bucket").filter("doc_id != centre")
+    stars = spokes.select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b"), F.col("doc_id").alias("member"))
+    return whole.union(stars).groupBy("a", "b").agg(F.min("member").alias("member"))
+
+
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b, member) whose ``sets`` are alike enough."""
+    own = sets.select(F.col("doc_id").alias("a"), F.col("set").alias("own"))
+    other = sets.select(F.col("doc_id").alias("b"), F.col("set").alias("other"))
+    common = F.size(F.array_intersect("own", "other"))
+    alike = 100 * common >= percent * (F.size("own") + F.size("other") - common)
+    return pairs.join(own, "a").join(other, "b").filter(alike).select("a", "b", "member")
+
+
+def block_linker(percent: int):
+    """Compares all rows of one side with all of the other and links each to the smallest document it reaches."""
+
+    def link(table: pa.Table) -> pa.Table:
+        ids, left = table["doc_id"].to_numpy(), table["left"].to_numpy()
+        sets = table["set"].combine_chunks()
+        sizes = sets.value_lengths().to_numpy().astype(np.int64)
+        _, code, times = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        shared = times[code] > 1
+        owner, code = np.repeat(np.arange(len(ids)), sizes)[shared], (np.cumsum(times > 1) - 1)[code[shared]]
+        order = np.argsort(code, kind="stable")
+        owner, code = owner[order], code[order]
+        rows, columns = np.flatnonzero(left), np.flatnonzero(~left)
+        common = np.zeros((len(rows), len(columns)))
+        width = 4096
+        for start in range(0, int(code[-1]) + 1 if len(code) else 0, width):
+            part = slice(*np.searchsorted(code, (start, start + width)))
+            holds = np.zeros((len(ids), width), np.float32)
+            holds[owner[part], code[part] - start] = 1
+            common += holds[rows] @ holds[columns].T
+        alike = 100 * common >= percent * (sizes[rows][:, None] + sizes[columns] - common)
+        root, was, none = ids.copy(), None, np.iinfo(np.int64).max
+        while was is None or (root != was).any():
+            was = root.copy()
+            root[rows] = np.minimum(root[rows], np.where(alike, root[columns], none).min(axis=1, initial=none))
+            root[columns] = np.minimum(root[columns], np.where(alike, root[rows][:, None], none).min(axis=0, initial=none))
+        linked = root != ids
+        return pa.table({"a": root[linked], "b": ids[linked]})
+
+    return link
+
+
+def links_across(buckets: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) from all pairs of a bucket that ``roots`` (doc_id, root) doesn't connect yet.
+
+    The members outside a bucket's largest group are compared with all members.
     """
-    links = []
-    for _ in range(BANDS):
-        drawn = F.struct(F.xxhash64("bucket", "doc_id").alias("draw"), F.col("doc_id"))
-        ends = F.array(F.min(drawn)["doc_id"], F.max(drawn)["doc_id"])
-        centres = buckets.groupBy("bucket").agg(ends.alias("ends"), F.count("*").alias("n"))
-        centres = centres.select("bucket", "n", F.explode("ends").alias("centre"))
-        spokes = buckets.join(centres, "bucket").filter("doc_id != centre")
-        spokes = _kept(spokes.withColumns({"a": F.least("doc_id", "centre"), "b": F.greatest("doc_id", "centre")}), "spokes")
-        own = sets.select(F.col("doc_id").alias("a"), F.col("set").alias("own"))
-        other = sets.select(F.col("doc_id").alias("b"), F.col("set").alias("other"))
-        common = F.size(F.array_intersect("own", "other"))
-        alike = 100 * common >= percent * (F.size("own") + F.size("other") - common)
-        pairs = spokes.groupBy("a", "b").agg(F.min("doc_id").alias("member")).join(own, "a").join(other, "b")
-        judged = _kept(pairs.select("a", "b", "member", alike.alias("linked")), "judged-pairs")
-        links.append(merged_stars(judged.filter("linked")))
-        spokes = spokes.filter("n > 3")  # two centres have met every member of a smaller bucket
-        if spokes.isEmpty():
-            break
-        met = spokes.join(judged.drop("member"), ["a", "b"]).groupBy("bucket", "next", "doc_id").agg(F.bool_or("linked").alias("linked"))
-        finer = F.xxhash64("bucket", F.get("bands", F.col("next")))
-        left = met.filter("not linked").join(bands, "doc_id")
-        buckets = left.select(finer.alias("bucket"), ((F.col("next") + 1) % BANDS).alias("next"), "doc_id")
-    return reduce(DataFrame.union, links)
+    placed = buckets.join(roots, "doc_id", "left").select("bucket", "doc_id", F.coalesce("root", "doc_id").alias("root"))
+    groups = placed.groupBy("bucket", "root").agg(F.count("*").alias("n"))
+    largest = groups.groupBy("bucket").agg(F.max(F.struct("n", "root")).alias("top"), F.sum("n").alias("n")).filter("n > top.n")
+    blocks = lambda n: F.ceil(n / BLOCK).cast("int")
+    apart = largest.select("bucket", F.col("top.root").alias("top"), blocks(F.col("n") - F.col("top.n")).alias("down"), blocks(F.col("n")).alias("across"))
+    members = placed.join(apart, "bucket")
+    own = lambda n: F.pmod(F.xxhash64("doc_id"), F.col(n)).cast("int")
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    left = members.filter("root != top").select("bucket", "doc_id", F.lit(True).alias("left"), own("down").alias("i"), each("across").alias("j"))
+    right = members.select("bucket", "doc_id", F.lit(False).alias("left"), each("down").alias("i"), own("across").alias("j"))
+    dealt = left.union(right).join(sets, "doc_id")
+    return dealt.groupBy("bucket", "i", "j").applyInArrow(block_linker(percent), "a long, b long")
+
+
+def connected(buckets: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """Per linked document the smallest one it reaches (doc_id, root), by the pairs of ``buckets`` (bucket, n, doc_id)."""
+    links = _kept(merged_stars(confirmed(first_pairs(buckets), sets, percent)), "confirmed-links")
+    roots = components(links)
+    more = _kept(links_across(buckets.filter(F.col("n") > SHORT), roots, sets, percent), "links-across")
+    return roots if more.isEmpty() else components(links.union(more))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -203,16 +257,13 @@ def near_duplicates(
     classes = _kept(classes.filter("first is not null"), "classes")
 
     members = sketched.join(classes, "class").filter("doc_id = first").dropDuplicates(["doc_id"])
-    rows = members.select("doc_id", F.posexplode("bands").alias("band", "bucket"))
-    rows = rows.select("doc_id", "bucket", ((F.col("band") + 1) % BANDS).alias("next"))
-    shared = rows.groupBy("bucket").count().filter("count > 1").select("bucket")
-    buckets = _kept(rows.join(shared, "bucket", "left_semi"), "buckets")
+    rows = members.select("doc_id", F.explode("bands").alias("bucket"))
+    shared = rows.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
+    buckets = _kept(rows.join(shared, "bucket"), "buckets")
     wanted = buckets.select("doc_id").distinct()
     sets = _kept(shingle_sets(docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]), words), "shingle-sets")
 
-    bands = members.select("doc_id", "bands")
-
-    roots = components(confirmed_links(buckets, bands, sets, percent)).withColumnRenamed("doc_id", "first")
+    roots = connected(buckets, sets, percent).withColumnRenamed("doc_id", "first")
     roots = classes.join(roots, "first", "left").select("class", F.coalesce("root", "first").alias("root"))
     found = sketched.select("doc_id", "n_shingles", "class").join(roots, "class", "left")
     component = F.coalesce("root", "doc_id")

@@ -147,6 +147,43 @@ def test_large_group_of_near_duplicates_equals_brute_force(spark):
     assert {i: r.component_id for i, r in found.items()} == root
 
 
+def edited(rng, words, changes, name):
+    """``words`` with some of them replaced by new ones."""
+    words = list(words)
+    for at in rng.choice(len(words), changes, replace=False):
+        words[at] = f"{name}_{at}"
+    return " ".join(words)
+
+
+def test_copies_alike_only_to_their_original_are_one_group(spark):
+    rng = np.random.default_rng(5)
+    base = [f"w{i}" for i in range(300)]
+    rows = [(700, " ".join(base)), *((i, edited(rng, base, 13, i)) for i in range(1200) if i != 700)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words=2)
+    assert {r.component_id for r in found.collect()} == {0}
+
+
+def test_groups_in_long_buckets_equal_brute_force(spark):
+    """Several originals that are somewhat alike, each with copies around the threshold."""
+    rng = np.random.default_rng(6)
+    base = [f"w{i}" for i in range(200)]
+    originals = [edited(rng, base, 9, f"o{k}").split() for k in range(12)]
+    texts = [edited(rng, originals[i % 12], 5 + i % 9, i) for i in range(480)]
+    sets = [set(zip(t.split(), t.split()[1:])) for t in texts]
+    holds = np.zeros((len(texts), len(code := {p: k for k, p in enumerate(set().union(*sets))})), np.float32)
+    for i, s in enumerate(sets):
+        holds[i, [code[p] for p in s]] = 1
+    common, sizes = holds @ holds.T, holds.sum(axis=1)
+    alike = 100 * common >= 80 * (sizes[:, None] + sizes - common)
+    root = np.arange(len(texts))
+    for _ in texts:
+        root = np.where(alike, root, len(texts)).min(axis=1)
+    assert 12 < len(set(root)) < 400
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = rows_by(near_duplicates.near_duplicates(df, words=2))
+    assert [found[i].component_id for i in range(len(texts))] == root.tolist()
+
+
 def test_merged_stars_connect_the_same_documents(spark):
     links = [(c, m, m) for m in range(10, 40) for c in range(m % 3, 8)]
     merged = near_duplicates.merged_stars(spark.createDataFrame(links, "a long, b long, member long")).distinct()
