@@ -27,7 +27,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Removes lines that an earlier document or line holds already; copies as a whole are left to the next stage."""
+    """Removes lines that an earlier document or line holds already; equal texts stay equal for the next stage."""
     return _measured(line_dedup.without_repeated_lines(docs), docs)
 
 

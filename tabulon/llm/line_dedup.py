@@ -30,8 +30,6 @@ MIN_CHARS = 20
 MIN_EDIT_CHARS = 40
 #: Lines listed together are also compared with this many that follow them, which covers small lists completely.
 NEIGHBOURS = 4
-#: A document with a larger share of repeated lines is a copy as a whole and left to document-level deduplication.
-MOST_REPEATED = 0.5
 
 
 def segment_keys(line: Column, edits: int) -> Column:
@@ -115,14 +113,21 @@ def line_report(docs: DataFrame, edits: int = EDITS, *, id_col: str = "doc_id",
     )
 
 
-def without_repeated_lines(docs: DataFrame, edits: int = EDITS, most: float = MOST_REPEATED) -> DataFrame:
-    """``docs`` (doc_id, text and others) without their repeated lines, unless more than ``most`` of the lines repeat."""
-    found = repeated_lines(docs.select("doc_id", "text"), edits).select(F.col("doc_id").alias("_id"), F.col("repeated").alias("_repeated"))
+def without_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
+    """``docs`` (doc_id, text and others) without their repeated lines.
+
+    Documents with equal texts lose only what the first of them loses, so they
+    stay equal and document-level deduplication can drop all but one.
+    """
+    found = repeated_lines(docs.select("doc_id", "text"), edits).select(F.col("doc_id").alias("_first"), F.col("repeated").alias("_repeated"))
+    digest = F.sha2("text", 256)
+    ids = docs.select(F.col("doc_id").alias("_id"), digest.alias("_digest")).distinct()
+    firsts = ids.groupBy("_digest").agg(F.min("_id").alias("_first"))
+    own = ids.join(firsts, "_digest").join(found, "_first").drop("_first")
     lines, repeated = F.split("text", "\n", -1), F.col("_repeated")
     rest = F.array_join(F.filter(lines, lambda x, i: ~F.array_contains(repeated, i)), "\n")
-    few = (F.size(repeated) > 0) & (F.size(repeated) <= most * F.size(lines))
-    joined = docs.join(found, F.col("doc_id") == F.col("_id"), "left")
-    return joined.withColumn("text", F.when(few, rest).otherwise(F.col("text"))).drop("_id", "_repeated")
+    joined = docs.join(own, (F.col("doc_id") == F.col("_id")) & (digest == F.col("_digest")), "left")
+    return joined.withColumn("text", F.when(F.size(repeated) > 0, rest).otherwise(F.col("text"))).drop("_id", "_digest", "_repeated")
 
 
 def line_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:

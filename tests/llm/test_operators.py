@@ -101,6 +101,13 @@ def test_lines_within_an_edit(spark):
     assert [found[i].repeated for i in (1, 2, 3, 4)] == [[], [1], [0, 1], []]
 
 
+def test_repeated_lines_go_whatever_their_share(spark):
+    one, two = f"{PROSE} one", f"{PROSE} and two more"
+    rows = [(1, f"{one}\n{two}"), (2, f"{one}\n{two}\nnew"), (3, f"{one}\n{two}\nnew"), (4, f"{one}\n{two}"), (5, None)]
+    found = rows_by(line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {i: r.text for i, r in found.items()} == {1: rows[0][1], 2: "new", 3: "new", 4: rows[0][1], 5: None}
+
+
 def test_main_text_without_surroundings():
     tree = main_text.grow_labelled()
     page = (
