@@ -3,9 +3,10 @@
 Two lines within ``edits`` edits of each other, cut into ``edits + 1``
 segments, share at least one segment near its place.  Each distinct line is
 therefore listed under its own segments and under those substrings that a
-line of its length or a little less could match; lines listed together form a
-star around one of them, each also paired with its next few in the list, and
-every pair is verified by banded edit distance.
+line of its length or a little less could match.  All lines of a short list are
+paired.  Those of long lists are paired where they become equal by leaving out
+one character, so a list costs no more pairs than it has links.  Every pair is
+verified by banded edit distance.
 All of it is built-in functions and joins.
 
 An occurrence repeats if the same line, or one linked with it, occurs earlier
@@ -28,8 +29,8 @@ from tabulon.sources.workdir import new_work_dir
 EDITS = 1
 MIN_CHARS = 20
 MIN_EDIT_CHARS = 40
-#: Lines listed together are also compared with this many that follow them, which covers small lists completely.
-NEIGHBOURS = 4
+#: Lists of up to so many lines are compared whole; longer ones through the lines' forms without one character.
+SHORT_LIST = 6
 
 
 def segment_keys(line: Column, edits: int) -> Column:
@@ -58,22 +59,43 @@ def occurrences(docs: DataFrame) -> DataFrame:
     return lines.filter(F.length("line") >= MIN_CHARS).select(F.xxhash64("line").alias("line_id"), "doc_id", "line_no", "line")
 
 
+def one_character_apart(lines: DataFrame) -> DataFrame:
+    """Pairs (a, b) of ``lines`` (line_id, line) that differ in one character or of which one has one more."""
+    places = lines.select("line_id", "line", F.explode(F.sequence(F.lit(1), F.length("line"))).alias("at"))
+    rest = F.concat(F.substring("line", 1, F.col("at") - 1), F.substring("line", F.col("at") + 1, F.length("line")))
+    forms = places.select(F.col("line_id").alias("a"), "at", F.xxhash64(rest).alias("form"))
+    changed = forms.join(forms.withColumnRenamed("a", "b"), ["form", "at"]).filter("a < b").select("a", "b")
+    shorter = lines.select(F.col("line_id").alias("b"), F.xxhash64("line").alias("form"))
+    return changed.union(forms.join(shorter, "form").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
+
+
+def listed_pairs(rows: DataFrame, edits: int) -> DataFrame:
+    """Distinct pairs (a, b) of lines listed together in ``rows`` (line_id, key); (a, a) for a line in a long list.
+
+    Leaving out one character finds single edits only, so for more edits long lists are compared whole as well.
+    """
+    if edits != 1:
+        return rows.toDF("a", "key").join(rows.toDF("b", "key"), "key").filter("a < b").select("a", "b").distinct()
+    sizes = rows.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
+    order = Window.partitionBy("key").orderBy("line_id")
+    later = F.array_compact(F.array(*[F.lead("line_id", i).over(order) for i in range(1, SHORT_LIST)]))
+    listed = rows.select("key", F.col("line_id").alias("a"), later.alias("later")).join(sizes, "key")
+    others = F.when(F.col("n") > SHORT_LIST, F.array("a")).otherwise(F.col("later"))
+    return listed.select("a", F.explode(others).alias("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def line_links(lines: DataFrame, docs: DataFrame, edits: int) -> DataFrame:
     """Links (a, b) between distinct lines within ``edits`` edits."""
-    rows = lines.select("line_id", F.explode("keys").alias("key"))
-    centres = rows.groupBy("key").agg(F.min("line_id").alias("centre"), F.count("*").alias("n")).filter("n > 1")
-    order = Window.partitionBy("key").orderBy("line_id")
-    others = F.array_compact(F.array("centre", *[F.lead("line_id", i).over(order) for i in range(1, NEIGHBOURS + 1)]))
-    listed = rows.join(centres, "key").select(F.col("line_id").alias("a"), others.alias("others"))
-    spokes = listed.select("a", F.explode(F.array_distinct("others")).alias("b"))
-    ordered = spokes.filter("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    pairs = _kept(ordered.distinct(), "line-pairs")
+    pairs = _kept(listed_pairs(lines.select("line_id", F.explode("keys").alias("key")), edits), "line-pairs")
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct().join(lines.select("line_id", "first.*"), "line_id")
     by_doc = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("line_id", "line_no")).alias("wanted"))
     split = docs.join(by_doc, "doc_id").select(F.split("text", "\n", -1).alias("lines"), F.explode("wanted").alias("w"))
     texts = _kept(split.select("w.line_id", F.get("lines", F.col("w.line_no")).alias("line")).dropDuplicates(["line_id"]), "line-texts")
 
+    in_long = pairs.filter("a = b").select(F.col("a").alias("line_id"))
+    if not in_long.isEmpty():
+        pairs = pairs.filter("a != b").union(one_character_apart(texts.join(in_long, "line_id"))).distinct()
     both = pairs.join(texts.toDF("a", "one"), "a").join(texts.toDF("b", "other"), "b")
     return both.filter(F.levenshtein("one", "other", edits) >= 0).select("a", "b")
 

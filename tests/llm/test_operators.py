@@ -101,6 +101,26 @@ def test_lines_within_an_edit(spark):
     assert [found[i].repeated for i in (1, 2, 3, 4)] == [[], [1], [0, 1], []]
 
 
+@pytest.mark.parametrize("edits", [1, 2])
+def test_lines_that_begin_alike_are_all_compared(spark, edits):
+    endings = [f"{i:03d}"[: 2 + i % 2] + "x" * (i % 3) for i in range(0, 400, 3)]
+    lines = sorted({f"{PROSE} {e}" for e in endings})
+
+    def near(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1] <= edits
+
+    tails = [x[len(PROSE) :] for x in lines]
+    links = [sum(near(a, b) for b in tails) - 1 for a in tails]
+    found = rows_by(line_dedup.line_report(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"), edits))
+    assert [found[i].n_links for i in range(len(lines))] == links
+    assert [found[i].n_repeated for i in range(len(lines))] == [int(any(near(a, b) for b in tails[:i])) for i, a in enumerate(tails)]
+
+
 def test_repeated_lines_go_whatever_their_share(spark):
     one, two = f"{PROSE} one", f"{PROSE} and two more"
     rows = [(1, f"{one}\n{two}"), (2, f"{one}\n{two}\nnew"), (3, f"{one}\n{two}\nnew"), (4, f"{one}\n{two}"), (5, None)]
