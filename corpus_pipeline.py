@@ -32,9 +32,14 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps one document of each group of near copies."""
-    kept = near_duplicates.near_duplicates(docs).filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keeps one document of each group of near copies and one row of each document.
+
+    Documents without a doc_id go by a number made from their text, above all given ones.
+    """
+    made = F.shiftrightunsigned(F.xxhash64("text"), 2).bitwiseOR(F.lit(1 << 62))
+    keyed = docs.withColumn("_key", F.coalesce(F.col("doc_id").cast("long"), made))
+    kept = near_duplicates.near_duplicates(keyed, id_col="_key").filter("kept").select(F.col("doc_id").alias("_key"))
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key", "text"]).select(docs.columns)
 
 
 def secret_values(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -148,7 +148,7 @@ def without_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     own = ids.join(firsts, "_digest").join(found, "_first").drop("_first")
     lines, repeated = F.split("text", "\n", -1), F.col("_repeated")
     rest = F.array_join(F.filter(lines, lambda x, i: ~F.array_contains(repeated, i)), "\n")
-    joined = docs.join(own, (F.col("doc_id") == F.col("_id")) & (digest == F.col("_digest")), "left")
+    joined = docs.join(own, F.col("doc_id").eqNullSafe(F.col("_id")) & (digest == F.col("_digest")), "left")
     return joined.withColumn("text", F.when(F.size(repeated) > 0, rest).otherwise(F.col("text"))).drop("_id", "_digest", "_repeated")
 
 

@@ -248,6 +248,14 @@ def test_empty_tables(spark):
         assert result.count() == 0
 
 
+def test_copies_without_or_with_the_same_number_are_reduced_to_one(spark):
+    import corpus_pipeline
+
+    rows = [(None, PROSE), (None, PROSE), (None, TEXTS[5]), (3, TEXTS[9]), (3, TEXTS[9]), (None, TEXTS[9])]
+    kept = corpus_pipeline.near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(None, PROSE), (None, TEXTS[5]), (3, TEXTS[9])], key=str)
+
+
 def test_pipeline_stages_keep_the_columns(spark, data_root):
     import corpus_pipeline
 
