@@ -10,10 +10,10 @@ ordinary city values, and names are compared exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulon.functions.numbers import decimal_text, int_text
+from tabulon.functions.numbers import DECIMAL_NUMBER, decimal_text, int_text, strip_spaces
 from tabulon.operators.ranking import global_dense_rank, top_k_with_ties
 from tabulon.sources.files import read_csv_inferred
 from tabulon.sources.tables import read_table
@@ -149,6 +149,43 @@ def case_source_summary(cases: DataFrame) -> DataFrame:
     )
 
 
+# Enough for any degree with twenty decimal places.
+_DEGREES = "decimal(24,20)"
+
+
+def _exact_degrees(text: str) -> Column:
+    """Degrees as an exact decimal, or NULL if the text isn't a plain decimal number.
+
+    Digits beyond the nineteenth decimal place are replaced by a single 1 if
+    any of them isn't zero, which keeps the value on its side of every cell
+    border.
+    """
+    trimmed = strip_spaces(text)
+    short = F.regexp_replace(F.regexp_replace(trimmed, r"([.][0-9]{19})0*[1-9][0-9]*$", "$11"), r"^([+-]?)0+(?=[0-9])", "$1")
+    return F.when(trimmed.rlike(DECIMAL_NUMBER), short.try_cast(_DEGREES))
+
+
+def case_map(cases: DataFrame, cell: str = "0.1") -> DataFrame:
+    """Clusters, provinces and confirmed counts per square of a map grid.
+
+    ``cell`` is the side of a square in degrees, as decimal text.  A square is
+    named by its lower corner: the greatest multiples of ``cell`` not above
+    latitude and longitude, computed in decimals, so that no case slips over a
+    border by rounding.  Rows without usable coordinates are left out.
+    """
+    side = F.lit(cell).cast("decimal(9,6)")
+    located = clean_cases(cases).select(
+        "province", "confirmed", _exact_degrees("latitude").alias("lat"), _exact_degrees("longitude").alias("lon")
+    )
+    inside = located.where(F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180))
+    corner = lambda degrees: (F.col(degrees) - F.pmod(F.col(degrees), side)).cast("decimal(9,6)")
+    return inside.groupBy(corner("lat").alias("cell_lat"), corner("lon").alias("cell_lon")).agg(
+        F.count(F.lit(1)).alias("clusters"),
+        F.count_distinct("province").alias("provinces"),
+        F.sum("confirmed").alias("total_confirmed"),
+    )
+
+
 def case_source_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return case_source_summary(read_cases(spark, data_dir))
 
@@ -191,3 +228,7 @@ def cases_without_geo_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def case_coordinates_typed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return case_coordinates_typed(read_cases(spark, data_dir))
+
+
+def case_map_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return case_map(read_cases(spark, data_dir))

@@ -1,8 +1,10 @@
 """Reports for following up on orders and customers.
 
 Open orders past their service level are missing from the breach report until
-they arrive, so they have a list of their own.  Retention follows the customers
-who first ordered in the same month.
+they arrive, so they have a list of their own; the backlog counts those still
+to be shipped on every day.  Retention follows the customers who first ordered
+in the same month, buying periods show when single customers fall silent and
+come back.
 """
 
 from __future__ import annotations
@@ -80,9 +82,75 @@ def customer_retention(feed: DataFrame) -> DataFrame:
     )
 
 
+def shipment_backlog(feed: DataFrame) -> DataFrame:
+    """Per calendar day: orders placed, shipped and still waiting at its end, and what those are worth.
+
+    An order adds one on the day it was placed and takes one off on the day it
+    was shipped, so the backlog is a running sum over one row per day however
+    long orders wait.  An order shipped before its own date counts as shipped on
+    that date.  Orders whose times can't be read are left out; one without a
+    shipping time still waits.
+    """
+    raw = current_orders(feed, ["amount", "order_ts", "ship_ts"])
+    dates = raw.select(
+        money("amount").alias("value"),
+        F.to_date(parse_wallclock("order_ts")).alias("placed_on"),
+        F.to_date(parse_wallclock("ship_ts")).alias("ship_date"),
+        F.col("ship_ts").isNull().alias("waits"),
+    ).where(F.col("placed_on").isNotNull() & (F.col("waits") | F.col("ship_date").isNotNull()))
+    shipped_on = F.when(~F.col("waits"), F.greatest("placed_on", "ship_date"))
+    placed = F.struct(F.col("placed_on").alias("day"), F.lit(1).alias("placed"), F.lit(0).alias("shipped"), "value")
+    shipped = F.struct(shipped_on.alias("day"), F.lit(0).alias("placed"), F.lit(1).alias("shipped"), (-F.col("value")).alias("value"))
+    moves = dates.select(F.inline(F.array(placed, shipped))).where(F.col("day").isNotNull())
+    daily = moves.groupBy("day").agg(
+        F.sum("placed").alias("placed"), F.sum("shipped").alias("shipped"), F.coalesce(F.sum("value"), F.lit(0)).alias("value")
+    )
+    calendar = daily.agg(F.min("day").alias("first"), F.max("day").alias("last")).where(F.col("first").isNotNull())
+    days = calendar.select(F.explode(F.sequence("first", "last")).alias("day"))
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    every = days.join(daily, "day", "left").na.fill(0, ["placed", "shipped"])
+    return every.select(
+        "day",
+        "placed",
+        "shipped",
+        F.sum(F.col("placed") - F.col("shipped")).over(so_far).alias("backlog"),
+        round_half_up(F.coalesce(F.sum("value").over(so_far), F.lit(0)), 2).alias("backlog_value"),
+    )
+
+
+def customer_buying_periods(feed: DataFrame, gap_days: int = 30) -> DataFrame:
+    """Each customer's orders in periods without a gap of more than ``gap_days`` days.
+
+    Orders are summed per customer and day first, so a customer with very many
+    orders is one row per day when gaps are looked for.  Orders without a
+    customer or a readable order time are left out.
+    """
+    orders = typed_current_orders(feed, ["customer_id", "amount", "order_ts"]).where(
+        F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()
+    )
+    daily = orders.groupBy("customer_id", "order_date").agg(F.count(F.lit(1)).alias("orders"), F.sum(money("amount")).alias("total"))
+    by_date = Window.partitionBy("customer_id").orderBy("order_date")
+    starts = F.coalesce(F.datediff("order_date", F.lag("order_date").over(by_date)) > gap_days, F.lit(True))
+    periods = daily.withColumn("starts", starts.cast("int")).withColumn("period_no", F.sum("starts").over(by_date).cast("int"))
+    return periods.groupBy("customer_id", "period_no").agg(
+        F.min("order_date").alias("first_day"),
+        F.max("order_date").alias("last_day"),
+        F.sum("orders").alias("orders"),
+        round_half_up(F.sum("total"), 2).alias("revenue"),
+    )
+
+
 def overdue_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return overdue_orders(read_feed(spark, data_dir))
 
 
 def customer_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_retention(read_feed(spark, data_dir))
+
+
+def shipment_backlog_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shipment_backlog(read_feed(spark, data_dir))
+
+
+def customer_buying_periods_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_buying_periods(read_feed(spark, data_dir))

@@ -46,26 +46,26 @@ def test_number_text_shapes(spark):
 
 
 def test_transaction_lines_short_extra_and_bad(spark):
-    # Made-up transaction lines for the test.
-    records = spark.createDataFrame(
-        [
-            (1, "1,877,9120,Radio,Electronics,640.5,1"),
-            (2, "2,102,5002"),
-            (3, "3,101,5003,Book, signed,Books,20.0,3"),
-            (4, "4,103,5004,Mouse,electronics,$5.00,2"),
-            (5, "5000000000, 104 ,5005, Chair ,Furniture, 150.0 , 2 "),
-            (6, "6,105,5006,Desk,Furniture,99.9,"),
-        ],
-        "line_no bigint, value string",
-    )
+    # Sales of an imaginary garden shop, made up for the test.
+    lines = {
+        11: "90000000417,58,330,Watering can,Tools,18.25,4",
+        12: " 902 , 61 ,331, Seed tray ,Sowing, 2.4 ,10",
+        13: "903,58,332,Twine",
+        14: "904,77,333,Rake, long handle,Tools,31,1",
+        15: "905,61,334,Compost,Soil,7 EUR,3",
+        16: "906,77,335,Trowel,tools,9.75,",
+        17: "907,77,335,Trowel,Tools,9.75,2",
+    }
+    records = spark.createDataFrame(list(lines.items()), "line_no bigint, value string")
     rejects = {r["line_no"]: r["reason"] for r in transactions.transaction_rejects(records).collect()}
-    assert rejects == {2: "field_count", 3: "field_count", 4: "bad_number", 6: "bad_number"}
+    assert rejects == {13: "field_count", 14: "field_count", 15: "bad_number", 16: "bad_number"}
     typed = {r["line_no"]: r for r in transactions.typed_transactions(records).collect()}
-    assert typed[5]["transaction_id"] == 5000000000 and typed[5]["product_name"] == " Chair "
-    assert [r["line_no"] for r in transactions.filter_category(records).collect()] == [1]
-    assert [r["line_no"] for r in transactions.filter_quantity(records).collect()] == [5]
-    rev = {r["category"]: r["revenue"] for r in transactions.category_revenue(records).collect()}
-    assert rev == {"Electronics": 640.5, "Furniture": 300.0}
+    assert sorted(typed) == [11, 12, 17]
+    assert typed[11]["transaction_id"] == 90000000417 and typed[12]["product_name"] == " Seed tray "
+    assert {r["line_no"] for r in transactions.filter_category(records, "Tools").collect()} == {11, 17}
+    assert {r["line_no"] for r in transactions.filter_quantity(records, 3).collect()} == {11, 12}
+    revenue = {r["category"]: r["revenue"] for r in transactions.category_revenue(records).collect()}
+    assert revenue == {"Tools": 92.5, "Sowing": 24.0}
 
 
 def test_cases_keep_dash_cities_and_padded_counts(spark):
@@ -108,21 +108,26 @@ def test_clubs_with_null_struct_and_lists(spark):
 
 
 def test_people_missing_values_and_stats(spark):
-    # Made-up person records for the test.
-    rows = [(1, "Jen ", "", "Brown", "", "F", -1), (2, "Ann", "Mary", "", "12345", "F", 4000),
-            (3, "Bo", None, "Lee", "1", "", 3000), (4, "Cy", "", "Ng", "2", None, None), (5, "Di", "", "Ox", "3", "F", 5000)]
-    df = spark.createDataFrame(rows, "person_id bigint, firstname string, middlename string, lastname string, "
+    # The crew of an imaginary lighthouse, made up for the test.
+    crew = [
+        (70, "Oda ", None, "Brekke", "", "F", 5200),
+        (71, "Tjorven", "", "", "80411", "F", -1),
+        (72, "Halvard", "", "Lund", "80412", None, -1),
+        (73, "Signe", "", "Vik", None, "F", 6800),
+        (74, "Per", "Olai", "Vik", "80413", "", 6100),
+    ]
+    df = spark.createDataFrame(crew, "person_id bigint, firstname string, middlename string, lastname string, "
                                      "dob string, gender string, salary bigint")
     missing = {r["column_name"]: (r["null_count"], r["empty_count"], r["minus_one_count"]) for r in people.people_missing_values(df).collect()}
-    assert missing["middlename"] == (1, 3, 0) and missing["salary"] == (1, 0, 1) and missing["gender"] == (1, 1, 0)
+    assert missing["middlename"] == (1, 3, 0) and missing["salary"] == (0, 0, 2) and missing["gender"] == (1, 1, 0)
     stats = {r["gender"]: r for r in people.people_salary_stats(df).collect()}
-    assert (stats["F"]["persons"], stats["F"]["known"], stats["F"]["avg_salary"]) == (3, 2, 4500.0)
+    assert (stats["F"]["persons"], stats["F"]["known"], stats["F"]["avg_salary"]) == (3, 2, 6000.0)
     assert stats[""]["stddev_salary"] is None and stats[None]["known"] == 0 and stats[None]["avg_salary"] is None
     bound = people.people_apply_schema(df)
     assert bound.columns == ["person_id", "firstname", "middlename", "lastname", "id", "gender", "salary"]
     assert dict(bound.dtypes)["salary"] == "int"
-    nested = people.people_nested(df).where(F.col("person_id") == 1).first()
-    assert nested["name"]["firstname"] == "Jen " and nested["name"]["middlename"] == ""
+    nested = people.people_nested(df).where(F.col("person_id") == 70).first()
+    assert nested["name"]["firstname"] == "Oda " and nested["name"]["middlename"] is None
 
 
 def test_global_dense_rank_matches_a_single_window(spark):
