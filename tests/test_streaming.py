@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+
+import pytest
 
 from tabulon.operators.keyed_table import merge_into_keyed_table, read_keyed_table
 from tabulon.plans.orders import FEED_SCHEMA
@@ -85,3 +88,60 @@ def test_compacted_keyed_table_reads_the_same(spark, tmp_path):
     before = sorted(map(tuple, read_keyed_table(spark, table, "order_id", "feed_ts").collect()))
     after = sorted(map(tuple, read_keyed_table(spark, compacted, "order_id", "feed_ts").collect()))
     assert before == after and len(after) == 5
+
+
+def test_compaction_in_place_survives_failures_and_replays(spark, tmp_path):
+    from tabulon.operators import keyed_table
+
+    table = str(tmp_path / "t")
+    rows = [_row(i % 5, "Toys", "C1", float(i), None, i) for i in range(24)]
+    part = lambda label: spark.createDataFrame(rows[label * 4:label * 4 + 4], FEED_SCHEMA)
+    merge = lambda label, batch: merge_into_keyed_table(batch, table, "order_id", "feed_ts", label)
+    read = lambda: sorted(map(tuple, read_keyed_table(spark, table, "order_id", "feed_ts").collect()))
+    compact = lambda n: keyed_table.compact_in_place(spark, table, "order_id", "feed_ts", max_segments=n)
+    for label in (0, 1, 2, 3):
+        merge(label, part(label))
+    before = read()
+    assert not compact(4) and not keyed_table.replaced_segments(spark, table)
+    # A failure between writing the new segment and noting what it replaces leaves both to readers.
+    read_keyed_table(spark, table, "order_id", "feed_ts").write.parquet(f"{table}/segment=compact-unfinished")
+    assert read() == before
+    assert compact(3) and read() == before
+    assert not compact(1) and len(keyed_table.replaced_segments(spark, table)) == 5
+    merge(0, part(0))  # an old batch replayed
+    assert read() == before
+    merge(1, part(5))  # a known label with newer rows
+    assert read() == sorted(map(tuple, keyed_table.latest_per_key(spark.createDataFrame(rows[:16] + rows[20:], FEED_SCHEMA), "order_id", "feed_ts").collect()))
+    assert compact(1)
+    merge(1, part(4))
+    assert read() == sorted(map(tuple, keyed_table.latest_per_key(spark.createDataFrame(rows, FEED_SCHEMA), "order_id", "feed_ts").collect()))
+
+
+@pytest.mark.parametrize("snapshot_every", [2, 3, 20])
+def test_totals_equal_a_recount_after_every_batch(spark, tmp_path, snapshot_every):
+    from tabulon.plans.orders import current_orders
+    from tabulon.streaming.changes import apply_changes, read_customer_counts
+
+    # Orders that move between two customers and three departments, some records late and some sent twice.
+    dice = random.Random(7)
+    rows = [
+        _row(dice.randrange(6), dice.choice(["A", "B", None]), dice.choice(["C1", "C2", None]), float(i), f"2024-03-0{dice.randint(1, 3)} 08:00:00", dice.randrange(99))
+        for i in range(35)
+    ]
+    rows = list({(r[0], r[-1]): r for r in rows}.values())
+    out = str(tmp_path / "out")
+    for batch_id in range(7):
+        part = spark.createDataFrame(rows[batch_id * 4:batch_id * 4 + 6], FEED_SCHEMA)
+        for _ in range(1 + (batch_id == 4)):  # one batch is repeated, as after a failure
+            apply_changes(spark, part, batch_id, out, snapshot_every)
+        orders = current_orders(spark.createDataFrame(rows[:batch_id * 4 + 6], FEED_SCHEMA)).collect()
+        customers = {r.department: set() for r in orders}
+        for r in orders:
+            customers[r.department] |= {r.customer_id} - {None}
+        found = {r.department: r.unique_customers for r in read_customer_counts(spark, out).collect()}
+        assert found == {d: len(c) for d, c in customers.items()}, batch_id
+        days = {str(r.order_date): (r.daily_revenue, r.orders) for r in read_daily_revenue(spark, out).collect()}
+        by_day = {}
+        for r in orders:
+            by_day.setdefault(r.order_ts[:10], []).append(r.amount)
+        assert days == {d: (sum(a), len(a)) for d, a in by_day.items()}, batch_id
