@@ -3,37 +3,43 @@
 Two lines within ``edits`` edits of each other, cut into ``edits + 1``
 segments, share at least one segment near its place.  Each distinct line is
 therefore listed under its own segments and under those substrings that a
-line of its length or a little less could match.  All lines of a short list are
-paired.  Those of long lists are paired where they become equal by leaving out
-one character, so a list costs no more pairs than it has links.  Every pair is
-verified by banded edit distance.
-All of it is built-in functions and joins.
+line of its length or a little less could match.  Two lines that are alone on a
+list are compared by banded edit distance.
+
+Longer lists hold lines that begin or end alike, and comparing them whole would
+cost the square of their length.  Their lines are listed anew under all of a
+line but a quarter, then all but a quarter of that quarter, and so on while a
+list has more than two lines.  At the end a list's lines differ in one place
+only; there they are all linked, which takes a count and no pairs.  All of it is
+built-in functions and joins.
 
 An occurrence repeats if the same line, or one linked with it, occurs earlier
-(by doc_id, then line number).  Lines shorter than ``MIN_CHARS`` never count as
-repeats; those shorter than ``MIN_EDIT_CHARS`` only if equal.
+(by doc_id, then line number).  That holds for every line that isn't empty.
 
 Defined results: a null or empty text has no lines; repeated rows are
-documents of their own, ordered like equal ones; texts are read whole; an
-empty table gives an empty result.
+documents of their own, ordered like equal ones; documents without a doc_id come
+first; texts are read whole; an empty table gives an empty result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.sources.tables import read_table
-from tabulon.sources.workdir import new_work_dir
+from tabulon.sources.workdir import written
 
 EDITS = 1
-MIN_CHARS = 20
-MIN_EDIT_CHARS = 40
-#: Lists of up to so many lines are compared whole; longer ones through the lines' forms without one character.
-SHORT_LIST = 6
+#: Parts into which the open part of a line is cut when its list is long.
+CUTS = 4
+#: A place is a doc_id times this plus a line number.
+LINES = 1 << 32
+FIRST_ID = -(1 << 63)
 
 
-def segment_keys(line: Column, edits: int) -> Column:
+def segment_keys(line: Column, edits: int) -> list[Column]:
     """Keys of the segments of ``line`` and of the substrings matching segments of lines up to ``edits`` shorter."""
     keys, parts = [], edits + 1
     for shorter in range(edits + 1):
@@ -44,81 +50,129 @@ def segment_keys(line: Column, edits: int) -> Column:
             length = width + F.when(F.lit(i) >= parts - longer, 1).otherwise(0)
             for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + (edits - i)) + 1):
                 keys.append(F.xxhash64(size, F.lit(i), F.substring(line, start + shift + 1, length)))
-    return F.array_distinct(F.array(*keys))
+    return keys
+
 
+def occurrences(docs: DataFrame) -> DataFrame:
+    """Every line that isn't empty: its id (two hashes, 128 bits in all), place and text."""
+    number = F.coalesce("doc_id", F.lit(FIRST_ID)).cast("decimal(20,0)")
+    lines = docs.select(number.alias("number"), F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line")).filter("line != ''")
+    place = (F.col("number") * LINES + F.col("line_no")).cast("decimal(32,0)")
+    return lines.select(F.xxhash64("line").alias("line_id"), F.xxhash64(F.lit(1), "line").alias("check"), place.alias("place"), "line")
 
-def _kept(df: DataFrame, label: str) -> DataFrame:
-    folder = new_work_dir(df.sparkSession, label)
-    df.write.parquet(folder)
-    return df.sparkSession.read.parquet(folder)
 
+def distinct_lines(found: DataFrame, edits: int) -> DataFrame:
+    """The distinct lines of ``occurrences`` with their first place, number and segment keys (key0, key1, ...)."""
+    keys = segment_keys(F.col("line"), edits)
+    named = found.select("line_id", "check", "place", *[k.alias(f"key{i}") for i, k in enumerate(keys)])
+    first_keys = [F.first(f"key{i}").alias(f"key{i}") for i in range(len(keys))]
+    return named.groupBy("line_id", "check").agg(F.min("place").alias("place"), F.count(F.lit(1)).alias("n"), *first_keys)
 
-def occurrences(docs: DataFrame) -> DataFrame:
-    """Every line of ``MIN_CHARS`` or more: line_id, doc_id, line_no (from 0) and the line itself."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line"))
-    return lines.filter(F.length("line") >= MIN_CHARS).select(F.xxhash64("line").alias("line_id"), "doc_id", "line_no", "line")
+
+def line_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    """The texts of ``wanted`` lines (line_id, place), looked up at their places: line_id, place, line."""
+    number = F.floor(F.col("place") / LINES).cast("decimal(20,0)")
+    at = wanted.select("line_id", "place", number.alias("number"), (F.col("place") - number * LINES).cast("int").alias("line_no"))
+    by_doc = at.groupBy("number").agg(F.collect_list(F.struct("line_id", "place", "line_no")).alias("wanted"))
+    numbered = docs.select(F.coalesce("doc_id", F.lit(FIRST_ID)).cast("decimal(20,0)").alias("number"), "text")
+    split = numbered.join(by_doc, "number").select(F.split("text", "\n", -1).alias("lines"), F.explode("wanted").alias("w"))
+    texts = split.select("w.line_id", "w.place", F.get("lines", F.col("w.line_no")).alias("line"))
+    return texts.filter(F.xxhash64("line") == F.col("line_id")).dropDuplicates(["line_id"])
 
 
-def one_character_apart(lines: DataFrame) -> DataFrame:
-    """Pairs (a, b) of ``lines`` (line_id, line) that differ in one character or of which one has one more."""
-    places = lines.select("line_id", "line", F.explode(F.sequence(F.lit(1), F.length("line"))).alias("at"))
-    rest = F.concat(F.substring("line", 1, F.col("at") - 1), F.substring("line", F.col("at") + 1, F.length("line")))
-    forms = places.select(F.col("line_id").alias("a"), "at", F.xxhash64(rest).alias("form"))
-    changed = forms.join(forms.withColumnRenamed("a", "b"), ["form", "at"]).filter("a < b").select("a", "b")
-    shorter = lines.select(F.col("line_id").alias("b"), F.xxhash64("line").alias("form"))
-    return changed.union(forms.join(shorter, "form").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
+def lists_of(rows: DataFrame) -> DataFrame:
+    """Lists of two lines or more among ``rows`` (line_id, key): key, n, a, b, the latter being its lines if n = 2."""
+    return rows.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("line_id").alias("a"), F.max("line_id").alias("b")).filter("n > 1 and a != b")
 
 
-def listed_pairs(rows: DataFrame, edits: int) -> DataFrame:
-    """Distinct pairs (a, b) of lines listed together in ``rows`` (line_id, key); (a, a) for a line in a long list.
+def narrowed(texts: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Candidate pairs (a, b), those among ``texts`` of long lists added, and links counted without pairs (line_id, near, n_links).
 
-    Leaving out one character finds single edits only, so for more edits long lists are compared whole as well.
+    A line is seen as one of ``size`` characters, its own number or one more;
+    in the latter case the open part, from ``start`` to ``end``, lacks one.
     """
-    if edits != 1:
-        return rows.toDF("a", "key").join(rows.toDF("b", "key"), "key").filter("a < b").select("a", "b").distinct()
-    sizes = rows.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
-    order = Window.partitionBy("key").orderBy("line_id")
-    later = F.array_compact(F.array(*[F.lead("line_id", i).over(order) for i in range(1, SHORT_LIST)]))
-    listed = rows.select("key", F.col("line_id").alias("a"), later.alias("later")).join(sizes, "key")
-    others = F.when(F.col("n") > SHORT_LIST, F.array("a")).otherwise(F.col("later"))
-    return listed.select("a", F.explode(others).alias("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    length = F.length("line")
+    rows = texts.select("line_id", F.explode(F.array(length, length + 1)).alias("size"), F.lit(0).alias("start"))
+    rows = rows.withColumn("end", F.col("size"))
+    pairs, counted, double, alike = [pairs], [], [], []
+    while not rows.isEmpty():
+        step = F.ceil((F.col("end") - F.col("start")) / CUTS).cast("int")
+        cut = rows.select("line_id", "size", "end", step.alias("step"), F.explode(F.sequence(F.col("start"), F.col("end") - 1, step)).alias("start"))
+        cut = cut.withColumn("end", F.least(F.col("start") + F.col("step"), "end")).drop("step").join(texts.select("line_id", "line"), "line_id")
+        rest = (F.substring("line", F.lit(1), F.col("start")), F.substring("line", F.col("end") - F.col("size") + length + 1, length))
+        listed = written(cut.select("line_id", "size", "start", "end", F.xxhash64("size", "start", "end", *rest).alias("key")), "listed")
+        lists = written(lists_of(listed), "lists")
+        pairs.append(lists.filter("n = 2").select("a", "b"))
+        long = written(listed.join(lists.filter("n > 2").select("key", "n"), "key"), "long-lists")
+        alike.append(long.filter("end - start = 1").select("key", "line_id"))
+        links, both = links_in_one_place(long.filter("end - start = 1"), texts)
+        counted.append(links)
+        double.append(both)
+        rows = long.filter("end - start > 1").select("line_id", "size", "start", "end")
+    pairs, counted, double, alike = (reduce(DataFrame.union, parts) for parts in (pairs, counted, double, alike))
+    # A pair may also have been alone on another list.
+    met = pairs.join(alike.toDF("key", "a"), "a").join(alike.toDF("key", "b"), ["key", "b"]).select("a", "b")
+    return pairs.join(met, ["a", "b"], "left_anti").union(double), counted
+
+
+def links_in_one_place(lists: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Links within ``lists`` of lines that differ in one place only: counts (line_id, near, n_links), and pairs (a, b).
+
+    A list holds at most one line without a character there.  A line that has
+    the same character next to that place meets it on other lists as well, so
+    these two are returned as a pair.
+    """
+    here = lambda shift: F.substring("line", F.col("start") + 1 + shift, F.lit(1))
+    lacks = F.length("line") < F.col("size")
+    beside = (here(0) == here(1)) | ((F.col("start") > 0) & (here(0) == here(-1)))
+    members = lists.join(texts, "line_id").select("key", "n", "line_id", "place", lacks.alias("lacks"), (~lacks & beside).alias("double"))
+    whole = members.groupBy("key").agg(
+        F.min("place").alias("near"), F.max(F.when(F.col("lacks"), F.col("line_id"))).alias("short"), F.sum(F.col("double").cast("int")).alias("doubles")
+    )
+    both = members.join(whole, "key")
+    paired = F.when(F.col("lacks"), F.col("doubles")).when(F.col("double") & F.col("short").isNotNull(), 1).otherwise(0)
+    counts = both.select("line_id", "near", (F.col("n") - 1 - paired).alias("n_links"))
+    return counts, both.filter(F.col("double") & F.col("short").isNotNull()).select(F.least("line_id", "short"), F.greatest("line_id", "short"))
 
 
 def line_links(lines: DataFrame, docs: DataFrame, edits: int) -> DataFrame:
-    """Links (a, b) between distinct lines within ``edits`` edits."""
-    pairs = _kept(listed_pairs(lines.select("line_id", F.explode("keys").alias("key")), edits), "line-pairs")
-
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct().join(lines.select("line_id", "first.*"), "line_id")
-    by_doc = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("line_id", "line_no")).alias("wanted"))
-    split = docs.join(by_doc, "doc_id").select(F.split("text", "\n", -1).alias("lines"), F.explode("wanted").alias("w"))
-    texts = _kept(split.select("w.line_id", F.get("lines", F.col("w.line_no")).alias("line")).dropDuplicates(["line_id"]), "line-texts")
+    """Lines with others within ``edits`` edits: line_id, near (the earliest place of one) and n_links.
 
-    in_long = pairs.filter("a = b").select(F.col("a").alias("line_id"))
-    if not in_long.isEmpty():
-        pairs = pairs.filter("a != b").union(one_character_apart(texts.join(in_long, "line_id"))).distinct()
-    both = pairs.join(texts.toDF("a", "one"), "a").join(texts.toDF("b", "other"), "b")
-    return both.filter(F.levenshtein("one", "other", edits) >= 0).select("a", "b")
+    The closer look at long lists finds single edits only; for more edits their lines are compared whole.
+    """
+    keys = F.array_distinct(F.array(*[F.col(c) for c in lines.columns if c.startswith("key")]))
+    rows = lines.select("line_id", F.explode(keys).alias("key"))
+    lists = written(lists_of(rows), "lists")
+    pairs = lists.filter("n = 2").select("a", "b").distinct()
+    long = written(rows.join(lists.filter("n > 2").select("key"), "key"), "long-lists")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).union(long.select("line_id")).distinct()
+    texts = written(line_texts(lines.select("line_id", "place").join(wanted, "line_id"), docs), "line-texts")
+    counted = None
+    if edits > 1:
+        pairs = pairs.union(long.toDF("key", "a").join(long.toDF("key", "b"), "key").filter("a < b").select("a", "b"))
+    elif not long.isEmpty():
+        pairs, counted = narrowed(texts.join(long.select("line_id").distinct(), "line_id"), pairs)
+    one, other = (texts.toDF(side, f"{side}_place", f"{side}_line") for side in "ab")
+    close = pairs.distinct().join(one, "a").join(other, "b").filter(F.levenshtein("a_line", "b_line", edits) >= 0)
+    sides = F.array(F.struct(F.col("a").alias("line_id"), F.col("b_place").alias("near")), F.struct(F.col("b").alias("line_id"), F.col("a_place").alias("near")))
+    links = close.select(F.inline(sides)).withColumn("n_links", F.lit(1).cast("long"))
+    links = links if counted is None else links.union(counted)
+    return links.groupBy("line_id").agg(F.min("near").alias("near"), F.sum("n_links").alias("n_links"))
 
 
 def repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
-    """Rows (doc_id, text): per document with repeats the sorted numbers of its repeated lines, and links of its lines."""
+    """Rows (doc_id, text): per document with repeats or links the sorted numbers of its repeated lines, and links of its lines."""
     found = occurrences(docs)
-    keys = F.when(F.length("line") >= MIN_EDIT_CHARS, segment_keys(F.col("line"), edits))
-    place = F.struct("doc_id", "line_no")
-    lines = _kept(
-        found.groupBy("line_id").agg(F.min(place).alias("first"), F.count("*").alias("n"), F.any_value(keys).alias("keys")), "lines"
-    )
-    links = _kept(line_links(lines, docs, edits), "line-links")
-    both = links.union(links.select("b", "a"))
-    near = both.join(lines.select(F.col("line_id").alias("b"), "first"), "b").groupBy("a")
-    near = near.agg(F.min("first").alias("near"), F.count("*").alias("n_links")).withColumnRenamed("a", "line_id")
-    kept_at = lines.filter("n > 1").select("line_id", "first").join(near, "line_id", "full")
-    kept_at = kept_at.select("line_id", F.least("first", "near").alias("kept_at"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
-    repeats = found.select("line_id", "doc_id", "line_no").join(kept_at, "line_id")
-    later = F.struct("doc_id", "line_no") > F.col("kept_at")
-    return repeats.groupBy("doc_id").agg(
-        F.sort_array(F.collect_set(F.when(later, F.col("line_no")))).alias("repeated"), F.sum("n_links").alias("n_links")
+    lines = written(distinct_lines(found, edits), "lines")
+    near = written(line_links(lines, docs, edits), "line-links")
+    known = lines.select("line_id", "check", "place", "n").join(near, "line_id", "left").filter("n > 1 or n_links > 0")
+    known = known.select("line_id", "check", F.least("place", "near").alias("kept_at"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    number = F.floor(F.col("place") / LINES)
+    line_no = (F.col("place") - number * LINES).cast("int")
+    repeats = found.drop("line").join(known, ["line_id", "check"]).groupBy(number.cast("long").alias("number")).agg(
+        F.sort_array(F.collect_set(F.when(F.col("place") > F.col("kept_at"), line_no))).alias("repeated"), F.sum("n_links").alias("n_links")
     )
+    return repeats.select(F.when(F.col("number") != FIRST_ID, F.col("number")).alias("doc_id"), "repeated", "n_links")
 
 
 def line_report(docs: DataFrame, edits: int = EDITS, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

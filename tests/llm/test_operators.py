@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import os
+import random
 import re
 import struct
 from collections import Counter
@@ -98,7 +99,7 @@ def test_lines_within_an_edit(spark):
     long = "the quick gull flew over the harbour wall at dawn today"
     rows = [(1, f"{long}\nshort"), (2, f"short\n{long[:20]}{long[21:]}"), (3, f"{long}!\n{long}?\nnew line of some length"), (4, None)]
     found = rows_by(line_dedup.line_report(spark.createDataFrame(rows, "doc_id long, text string")))
-    assert [found[i].repeated for i in (1, 2, 3, 4)] == [[], [1], [0, 1], []]
+    assert [found[i].repeated for i in (1, 2, 3, 4)] == [[], [0, 1], [0, 1], []]
 
 
 @pytest.mark.parametrize("edits", [1, 2])
@@ -121,6 +122,21 @@ def test_lines_that_begin_alike_are_all_compared(spark, edits):
     assert [found[i].n_repeated for i in range(len(lines))] == [int(any(near(a, b) for b in tails[:i])) for i, a in enumerate(tails)]
 
 
+@pytest.mark.parametrize("letters", ["ab", "abcdefgh"])
+def test_short_lines_equal_brute_force(spark, letters):
+    """Lines of a few letters differ in one place in every way, doubled letters included."""
+    dice = random.Random(3)
+    lines = ["".join(dice.choice(letters) for _ in range(dice.randint(0, 5))) for _ in range(160)]
+    near = lambda a, b: a == b or any(
+        a[:i] + a[i + 1 :] in (b, b[:i] + b[i + 1 :]) or a == b[:i] + b[i + 1 :] for i in range(max(len(a), len(b)))
+    )
+    different = set(lines) - {""}
+    links = [x and sum(near(x, y) for y in different) - 1 for x in lines]
+    found = rows_by(line_dedup.line_report(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")))
+    assert [found[i].n_links for i in range(len(lines))] == [n or 0 for n in links]
+    assert [found[i].n_repeated for i in range(len(lines))] == [int(x != "" and any(y and near(x, y) for y in lines[:i])) for i, x in enumerate(lines)]
+
+
 def test_repeated_lines_go_whatever_their_share(spark):
     one, two = f"{PROSE} one", f"{PROSE} and two more"
     rows = [(1, f"{one}\n{two}"), (2, f"{one}\n{two}\nnew"), (3, f"{one}\n{two}\nnew"), (4, f"{one}\n{two}"), (5, None)]
