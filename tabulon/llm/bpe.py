@@ -9,7 +9,8 @@ tokenizer's own table, so the ids are always the tokenizer's.
 
 Token ids are kept as little-endian unsigned 32-bit integers in one binary
 value per text.  Defined results: a null or empty text has no ids; special
-strings inside a text become their special id; texts are encoded whole.
+strings inside a text become their special id; texts are encoded whole; an
+empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -26,12 +27,13 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabulon.llm.encoders import WORD_PATTERN, load_encoder, read_byte_bpe, tokenizer_path
 from tabulon.llm.token_counts import chunks
 from tabulon.sources.tables import read_table
+from tabulon.sources.workdir import written
 
 #: Words compiled into the lexicon at most; any further one is merged.
 LEXICON_WORDS = 50_000
@@ -121,7 +123,11 @@ def open_lexicon(name: str) -> Lexicon:
 
 
 def frequent_words(docs: DataFrame, most: int) -> list[str]:
-    """The ``most`` frequent words of letters that follow a space, each with that space."""
+    """Up to ``most`` frequent words of letters that follow a space, each with that space.
+
+    How often a word must occur follows from the number of words per count, so
+    no more than the chosen words reach the driver.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -130,8 +136,11 @@ def frequent_words(docs: DataFrame, most: int) -> list[str]:
                 yield pa.RecordBatch.from_arrays([pa.array(found, pa.string()), pa.array(found.values(), pa.int64())], ["word", "n"])
 
     words = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = words.filter(F.col("word").rlike(r"^\p{L}+$")).orderBy(F.desc("n"), "word").limit(most)
-    return [" " + r.word for r in top.collect()]
+    words = written(words.filter(F.col("word").rlike(r"^\p{L}+$")), "word-counts")
+    as_often = F.sum("words").over(Window.orderBy(F.desc("n")))
+    levels = words.groupBy("n").agg(F.count(F.lit(1)).alias("words")).withColumn("as_often", as_often)
+    least = levels.filter(F.col("as_often") <= most).agg(F.min("n")).first()[0]
+    return [] if least is None else [" " + r.word for r in words.filter(F.col("n") >= least).collect()]
 
 
 def ship_lexicon(spark: SparkSession, words: list[str], path: str) -> str:

@@ -75,7 +75,20 @@ def load_encoder(path: str) -> Callable[[list[str]], list[list[int]]]:
 
         ranks, special = plain
         fast = tiktoken.Encoding("byte-bpe", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special)
-        return lambda texts: [fast.encode(t, allowed_special="all") for t in texts]
+
+        def encode(text: str) -> list[int]:
+            try:
+                return fast.encode(text, allowed_special="all")
+            except ValueError:  # its split gives up on about a million white-space characters in a row
+                return load_general(path)([text])[0]
+
+        return lambda texts: list(map(encode, texts))
+    return load_general(path)
+
+
+@lru_cache(maxsize=4)
+def load_general(path: str) -> Callable[[list[str]], list[list[int]]]:
+    """An encoder for any tokenizers file, slower than one for plain byte-level BPE."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 

@@ -7,12 +7,15 @@ article text from menus, notices and other surroundings.
 
 Defined results: a null or empty page, or one without article text, gives an
 empty text; character references are decoded, white space within a block
-becomes one space, blocks are joined by line breaks in page order.
+becomes one space, blocks are joined by line breaks in page order; pages are
+read whole, in time that grows with their length; repeated rows give repeated
+results, an empty table an empty one.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -23,10 +26,13 @@ from pyspark.sql import functions as F
 
 from tabulon.sources.tables import read_table
 
-#: Comments and elements without text for readers, then any other tag.
+#: Elements without text for readers.
+SILENT = "script|style|noscript|template|title|svg|iframe|select|textarea|button"
+#: Comments and silent elements, then any other tag.  No tag reaches beyond the next "<" outside quotes, so that
+#: unclosed ones cost no search through the rest of the page.
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|svg|iframe|select|textarea|button)\b.*?(?:</\1\s*>|\Z)"""
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?][^>]*>""",
+    rf"""<!--.*?(?:-->|\Z)|<(?:{SILENT})\b(?:"[^"]*"|'[^']*'|[^'"<>/]|/(?!>))*+/>|<({SILENT})\b.*?(?:</\1\s*>|\Z)"""
+    r"""|<(/?)([a-zA-Z][^\s/<>]*+)((?:"[^"]*"|'[^']*'|[^'"<>])*+)>|<[!?][^<>]*+>""",
     re.S | re.I,
 )
 INLINE = set(
@@ -36,12 +42,15 @@ INLINE = set(
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLE = {"article", "main"}
 AROUND = {"nav", "header", "footer", "aside", "form", "dialog", "menu", "head"}
-#: Words in class, id or role that mark an element as surroundings.
+#: Names in class, id or role that mark an element as surroundings, alone, after other words or before those of ``PART``.
+HINT_NAMES = (
+    r"ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer|gdpr|login|masthead|menu|modal|nav|navbar|"
+    r"navigation|newsletter|notice|pagination|popup|promo\w*|recommended|related|replies|respond|search|share|sharing|sidebar|"
+    r"signup|social|sponsor\w*|subscribe|toolbar|widget"
+)
+PART = r"area|bar|block|body|box|buttons?|container|content|form|inner|items?|left|links?|list|posts|right|section|slot|text|wrap|wrapper|\d+"
 HINT = re.compile(
-    r"""\b(?:class|id|role)\s*=\s*(?:"[^"]*|'[^']*|[^\s>]*)(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|"""
-    r"""disclaimer|footer|gdpr|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo\w*|"""
-    r"""recommended|related|replies|respond|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])""",
-    re.I,
+    rf"""\b(?:class|id|role)\s*=\s*(?:"(?:[^"]*\s)?|'(?:[^']*\s)?|)(?:[^\s"'>_-]+[_-]+)*?(?:{HINT_NAMES})(?:[_-]+(?:{PART}))*(?=[\s"'/>]|\Z)""", re.I
 )
 
 #: words, link density, words before, density before, words after, density after, in an article, in surroundings; label.
@@ -136,7 +145,8 @@ def judge(tree: tuple | bool, row: tuple) -> bool:
 
 def blocks(html: str) -> list[tuple[str, int, float, int, int]]:
     """The text blocks of a page: text, words, link density, in an article, in surroundings."""
-    found, text, open_ = [], [], []  # open_: (tag, in an article, in surroundings)
+    found, text, open_ = [], [], []  # open_: (tag, in an article, in surroundings: 1 by a name, 2 by an element)
+    depth = Counter()  # how many elements of each tag are open
     linked = link = at = 0
 
     def end() -> None:
@@ -144,7 +154,7 @@ def blocks(html: str) -> list[tuple[str, int, float, int, int]]:
         words = unescape("".join(text)).split()
         if words:
             _, article, around = open_[-1] if open_ else ("", 0, 0)
-            found.append((" ".join(words), len(words), min(1.0, linked / len(words)), article, around))
+            found.append((" ".join(words), len(words), min(1.0, linked / len(words)), article, int(around > 0)))
         text, linked = [], 0
 
     for m in MARKUP.finditer(html):
@@ -163,15 +173,20 @@ def blocks(html: str) -> list[tuple[str, int, float, int, int]]:
         if tag not in INLINE:
             end()
         if closing:
-            tags = [t for t, *_ in open_]
-            if tag in tags:
-                del open_[len(tags) - 1 - tags[::-1].index(tag) :]
+            while depth[tag]:
+                last = open_.pop()[0]
+                depth[last] -= 1
+                if last == tag:
+                    break
         elif tag not in VOID and tag not in INLINE and tag not in ("p", "li", "html", "body"):
             _, article, around = open_[-1] if open_ else ("", 0, 0)
             outside = tag in AROUND and not (tag == "header" and article)
-            open_.append((tag, int(article or tag in ARTICLE), int(around or outside or hinted)))
+            named = hinted or (around and tag not in ARTICLE)  # an article counts wherever a name puts it
+            open_.append((tag, int(article or tag in ARTICLE), 2 if outside or around == 2 else int(named)))
+            depth[tag] += 1
         elif hinted and tag not in INLINE and tag not in ("html", "body"):
-            open_.append((tag, open_[-1][1] if open_ else 0, 1))
+            open_.append((tag, open_[-1][1] if open_ else 0, max(1, open_[-1][2] if open_ else 0)))
+            depth[tag] += 1
     text.append(html[at:])
     end()
     return found

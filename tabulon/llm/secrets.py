@@ -8,7 +8,8 @@ rule, and only those are matched against the expression.  A rule without
 mandatory trigrams, such as a run of hex digits, reads every text.
 
 Defined results: offsets count code points, ends are exclusive; a null or empty
-text has no spans; equal rows get equal results; texts are read whole.
+text has no spans; equal rows get equal results; texts are read whole; an empty
+table gives an empty result.
 """
 
 from __future__ import annotations
@@ -43,15 +44,15 @@ ASSIGNED = r"""((?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["'
 
 BASE_RULES = (
     Rule("assign", ASSIGNED + "([A-Za-z0-9+/_.=-]+)", 2, 6, "$1[secret]", ASSIGNED + "[A-Za-z0-9+/_.=-]{6,}"),
-    Rule("access", r"AKIA[A-Z0-9]+", 0, 20),
+    Rule("access", r"AKIA[A-Z0-9]+", 0, 20, redacted_pattern=r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}", 0, 24),
 )
 RULES = (
     *BASE_RULES,
     Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*", 0, 27),
-    Rule("code_host", r"gh[pousr]_[A-Za-z0-9]+", 0, 40),
-    Rule("chat_bot", r"xox[abprs]-[A-Za-z0-9-]+", 0, 15),
-    Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 30),
+    Rule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}", 0, 40),
+    Rule("chat_bot", r"xox[abprs]-[A-Za-z0-9-]{10,}", 0, 15),
+    Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{4,}\.[A-Za-z0-9_-]{10,}", 0, 30),
 )
 
 
@@ -202,13 +203,15 @@ def secret_report(docs: DataFrame, rules: Sequence[Rule] = RULES, *, id_col: str
 def redact(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """``docs`` (doc_id, text and others) with the value of every secret replaced by ``[secret]``.
 
-    Texts without a secret stay as they are.
+    Texts without a secret, null ones included, stay as they are, and so do all other columns.
     """
     clean = F.col("text")
     for r in rules:
         clean = F.regexp_replace(clean, r.redacted_pattern or r.pattern, r.redacted)
-    found = find_secrets(docs, rules)
-    return found.withColumn("text", F.when(F.size("spans") > 0, clean).otherwise(F.col("text"))).drop("spans")
+    others = {c: f"_column{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")}
+    found = find_secrets(docs.withColumn("_missing", F.col("text").isNull()).withColumnsRenamed(others), rules)
+    text = F.when(F.size("spans") > 0, clean).when(~F.col("_missing"), F.col("text"))
+    return found.withColumn("text", text).select(*[F.col(others.get(c, c)).alias(c) for c in docs.columns])
 
 
 def secrets_job(spark: SparkSession, data_dir: str) -> DataFrame:

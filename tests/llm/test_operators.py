@@ -8,6 +8,7 @@ import os
 import random
 import re
 import struct
+import time
 from collections import Counter
 
 import numpy as np
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tabulon.llm import bpe, language_model, line_dedup, main_text, near_duplicates, nearest, packing, quality, secrets, token_counts
 from tabulon.llm.encoders import tokenizer_path
+from tabulon.sources.workdir import new_work_dir
 
 PROSE = "the boat and the harbour lay still in the morning and a gull was on the wall by the sea for an hour"
 # Made-up texts; the credentials in them are invented for the test.
@@ -95,6 +97,39 @@ def test_encoding_counts_and_packing_agree_with_the_library(spark, docs):
     assert ends.max() <= packing.CAPACITY and (ends - pieces.length == pieces.offset).all()
 
 
+def test_long_white_space_is_encoded_like_any_text(spark):
+    from tokenizers import Tokenizer
+
+    texts = ["a" + " " * 2_000_000 + "b", "\n" * 1_500_000, "plain"]
+    own = Tokenizer.from_file(tokenizer_path())
+    want = [own.encode(t, add_special_tokens=False).ids for t in texts]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    ids = {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in bpe.encode(docs, tokenizer_path()).collect()}
+    assert [ids[i] for i in range(3)] == want
+    counts = rows_by(token_counts.count_tokens(docs, new_work_dir(spark, "counts"), tokenizer_path()))
+    assert [counts[i].n_tokens for i in range(3)] == list(map(len, want))
+    packed = Counter()
+    for r in packing.pack(docs, tokenizer_path()).collect():
+        packed[r.doc_id] += r.length
+    assert [packed[i] - 1 for i in range(3)] == list(map(len, want))
+
+
+def test_only_the_most_frequent_words_are_collected(spark):
+    docs = spark.createDataFrame([("a b a c a b d e 5 5 5 5",)], "text string")
+    assert sorted(bpe.frequent_words(docs, 3)) == [" a", " b"]  # c, d and e are as frequent as each other
+    assert bpe.frequent_words(docs, 0) == [] and len(bpe.frequent_words(docs, 9)) == 5
+
+
+def test_redaction_takes_secrets_only(spark):
+    # Made-up credentials and look-alikes too short to be any.
+    real, short = f"password: hunter22 AKIA{'Q7' * 9} gho_{'K7' * 20}", "AKIA1 xoxb-1 gho_x token=abc"
+    rows = [(1, f"{real} {short}", "kept", 1), (2, None, None, 2), (3, short, "x", 3), (4, "", "y", 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, spans string, kinds long")
+    found = secrets.redact(docs)
+    assert found.columns == docs.columns
+    assert {tuple(r) for r in found.collect()} == {(1, f"password: [secret] [secret] [secret] {short}", "kept", 1), *rows[1:]}
+
+
 def test_lines_within_an_edit(spark):
     long = "the quick gull flew over the harbour wall at dawn today"
     rows = [(1, f"{long}\nshort"), (2, f"short\n{long[:20]}{long[21:]}"), (3, f"{long}!\n{long}?\nnew line of some length"), (4, None)]
@@ -154,6 +189,29 @@ def test_main_text_without_surroundings():
     assert main_text.main_text(None, tree) == main_text.main_text("<p", tree) == ""
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<div class="post comments-open">{}</div>',
+        '<div class="search-results"><article>{}</article></div>',
+        "<article><svg/>{}</article>",
+        "<article><h1 class='title'>{}</h1></article><div class='widget-area'>Most read</div><div id=cookie-notice>We use cookies</div>",
+        "<div class='comments'><article class='comment-body'>First!</article></div><main>{}</main>",
+        "<aside><article>Another story that you may like to read</article></aside><article>{}</article>",
+    ],
+)
+def test_article_among_names_that_look_like_surroundings(page):
+    article = f"<p>{PROSE}</p><p>{PROSE} &amp; then   home</p>"
+    assert main_text.main_text(page.format(article), main_text.grow_labelled()) == f"{PROSE}\n{PROSE} & then home"
+
+
+@pytest.mark.parametrize("piece", ["<div ", "<div>", "<a href='x", '<p class="', "<!x ", "<aaaa", "<div></i>", "</div", "<svg"])
+def test_broken_pages_take_no_longer(piece):
+    start = time.process_time()
+    main_text.main_text(f"<article>{PROSE}</article>" + piece * 100_000 + "</b></div>", main_text.grow_labelled())
+    assert time.process_time() - start < 3
+
+
 def test_language_model_scores(docs):
     found = rows_by(language_model.score_texts(docs))
     tokens = {i: [*(t or "").encode().lower().split(), b"\n"] for i, t in TEXTS.items()}
