@@ -149,14 +149,18 @@ def merged_stars(links: DataFrame) -> DataFrame:
     return rows.select(F.least("first", end).alias("a"), F.greatest("first", end).alias("b"))
 
 
-def first_pairs(buckets: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b, member) of ``buckets`` (bucket, n, doc_id): all of short ones, one star for each long one."""
-    short, long = buckets.filter(F.col("n") <= SHORT), buckets.filter(F.col("n") > SHORT)
-    others = short.select("bucket", F.col("doc_id").alias("b"))
-    whole = short.select("bucket", F.col("doc_id").alias("a")).join(others, "bucket").filter("a < b").select("a", "b", F.col("b").alias("member"))
+def with_centres(long: DataFrame) -> DataFrame:
+    """``long`` buckets (bucket, n, doc_id) with each one's centre, the member that meets most others."""
     met = long.groupBy("doc_id").agg(F.sum("n").alias("met"))
     centres = long.join(met, "doc_id").groupBy("bucket").agg(F.max(F.struct("met", "doc_id"))["doc_id"].alias("centre"))
-    spokes = long.join(centres, "bucket").filter("doc_id != centre")
+    return long.join(centres, "bucket")
+
+
+def first_pairs(short: DataFrame, long: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b, member): all of the ``short`` buckets, one star for each ``long`` one (with its centre)."""
+    others = short.select("bucket", F.col("doc_id").alias("b"))
+    whole = short.select("bucket", F.col("doc_id").alias("a")).join(others, "bucket").filter("a < b").select("a", "b", F.col("b").alias("member"))
+    spokes = long.filter("doc_id != centre")
     stars = spokes.select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b"), F.col("doc_id").alias("member"))
     return whole.union(stars).groupBy("a", "b").agg(F.min("member").alias("member"))
 
@@ -205,8 +209,12 @@ def block_linker(percent: int):
 def links_across(buckets: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) from all pairs of a bucket that ``roots`` (doc_id, root) doesn't connect yet.
 
-    The members outside a bucket's largest group are compared with all members.
+    Copies of one text meet in many bands.  Buckets with the same centre are
+    therefore taken as one, so that a pair is compared once and not in each of
+    them.  The members outside a bucket's largest group are compared with all
+    members.
     """
+    buckets = buckets.select(F.col("centre").alias("bucket"), "doc_id").distinct()
     placed = buckets.join(roots, "doc_id", "left").select("bucket", "doc_id", F.coalesce("root", "doc_id").alias("root"))
     groups = placed.groupBy("bucket", "root").agg(F.count("*").alias("n"))
     largest = groups.groupBy("bucket").agg(F.max(F.struct("n", "root")).alias("top"), F.sum("n").alias("n")).filter("n > top.n")
@@ -223,9 +231,10 @@ def links_across(buckets: DataFrame, roots: DataFrame, sets: DataFrame, percent:
 
 def connected(buckets: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Per linked document the smallest one it reaches (doc_id, root), by the pairs of ``buckets`` (bucket, n, doc_id)."""
-    links = _kept(merged_stars(confirmed(first_pairs(buckets), sets, percent)), "confirmed-links")
+    long = _kept(with_centres(buckets.filter(F.col("n") > SHORT)), "long-buckets")
+    links = _kept(merged_stars(confirmed(first_pairs(buckets.filter(F.col("n") <= SHORT), long), sets, percent)), "confirmed-links")
     roots = components(links)
-    more = _kept(links_across(buckets.filter(F.col("n") > SHORT), roots, sets, percent), "links-across")
+    more = _kept(links_across(long, roots, sets, percent), "links-across")
     return roots if more.isEmpty() else components(links.union(more))
 
 
