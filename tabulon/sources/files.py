@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tabulon.functions.numbers import DECIMAL_NUMBER, WHOLE_NUMBER
+
 FORMATS = ("csv", "parquet", "orc", "json", "text")
 SAVE_MODES = ("overwrite", "append", "ignore", "error", "errorifexists")
 
@@ -52,11 +54,29 @@ def read_csv_delimited(spark: SparkSession, path: str, sep: str, *, header: bool
     return spark.read.csv(path, sep=sep, header=header, **{**CSV_KEEP_TEXT, **options})
 
 
+def _narrowest_types(text: DataFrame) -> dict[str, str]:
+    """The narrowest type that all non-empty values of each text column fit, found in one aggregation."""
+    shapes = {"int": WHOLE_NUMBER, "bigint": WHOLE_NUMBER, "double": DECIMAL_NUMBER, "boolean": r"^(?i:true|false)\z"}
+    fits = []
+    for i, name in enumerate(text.columns):
+        value = F.nullif(F.col(f"`{name}`"), F.lit(""))
+        fits += [F.every(F.when(value.isNotNull(), value.rlike(shape) & value.try_cast(t).isNotNull())).alias(f"{i} {t}") for t, shape in shapes.items()]
+    found = text.agg(*fits).first()
+    return {name: next((t for t in shapes if found[f"{i} {t}"]), "string") for i, name in enumerate(text.columns)}
+
+
 def read_csv_inferred(
     spark: SparkSession, path: str, *, header: bool = True, sep: str = ",", **options: str
 ) -> DataFrame:
-    """CSV with types inferred from the data (an extra pass over the files)."""
-    return spark.read.csv(path, sep=sep, header=header, inferSchema=True, **{**CSV_KEEP_TEXT, **options})
+    """CSV with types inferred from the data (an extra pass over the files).
+
+    A column is int, bigint, double or boolean if all its non-empty values are
+    such numbers or truth values, and text otherwise.  Dates, times and numbers
+    with more than 64 bits therefore stay as they are written.
+    """
+    text = spark.read.csv(path, sep=sep, header=header, **{**CSV_KEEP_TEXT, **options})
+    types = _narrowest_types(text)
+    return text.select(*[F.col(f"`{c}`") if t == "string" else F.col(f"`{c}`").try_cast(t).alias(c) for c, t in types.items()])
 
 
 def read_csv_with_schema(

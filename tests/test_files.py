@@ -210,3 +210,20 @@ def test_convert_format_keeps_rows(spark, tmp_path):
     assert files.same_rows(orc, df)
     js = files.convert_format(spark, str(tmp_path / "o"), "orc", str(tmp_path / "j"), "json", schema=df.schema)
     assert files.same_rows(js, df)
+
+
+def test_inferred_types_are_numbers_truth_values_or_text(spark, tmp_path):
+    from tabulon.sources.files import read_csv_inferred
+
+    # Made-up columns, each with a value that decides its type.
+    columns = {
+        "whole": ("7", "007", "int"), "long": ("1", "-3000000000", "bigint"), "longer": ("1", "99999999999999999999", "double"),
+        "part": ("1", ".5", "double"), "truth": ("TRUE", "false", "boolean"), "day": ("2024-05-01", "", "string"),
+        "time": ("2024-05-01 10:00:00", "", "string"), "maybe": ("true", "1", "string"), "none": ("", "", "string"), "a.b": ("1", "", "int"),
+    }
+    rows = [list(columns), *([c[i] for c in columns.values()] for i in (0, 1))]
+    (tmp_path / "in.csv").write_text("\n".join(map(",".join, rows)))
+    found = read_csv_inferred(spark, str(tmp_path / "in.csv"))
+    assert dict(found.dtypes) == {name: c[2] for name, c in columns.items()}
+    second = found.collect()[1]
+    assert (second["whole"], second["long"], second["part"], second["truth"], second["day"]) == (7, -3000000000, 0.5, False, None)
