@@ -33,6 +33,7 @@ from tabulon.operators.latest import latest_per_key
 from tabulon.operators.ranking import neighbour_rankings, top_k_with_ties
 from tabulon.operators.trends import running_trend
 from tabulon.sources.tables import read_table
+from tabulon.sources.workdir import written
 
 FEED_TABLE = "order_feed"
 
@@ -281,6 +282,9 @@ def department_product_orders(feed: DataFrame, *, deduplicated: bool = False) ->
     return orders.where(F.col("product").isNotNull()).groupBy("department", "product").agg(F.count(F.lit(1)).alias("orders"))
 
 
+KPI_COLUMNS = ("customer_id", "department", "product", "amount", "order_ts")
+
+
 def department_kpis(feed: DataFrame, *, rsd: float = 0.05, deduplicated: bool = False) -> DataFrame:
     """Seventeen order measures per department, highest revenue first.
 
@@ -301,7 +305,7 @@ def department_kpis(feed: DataFrame, *, rsd: float = 0.05, deduplicated: bool =
     ``department_product_orders`` gives the same content as rows.
     """
     orders = with_parsed_times(
-        current_orders(feed, ["customer_id", "department", "product", "amount", "order_ts"], deduplicated=deduplicated)
+        current_orders(feed, KPI_COLUMNS, deduplicated=deduplicated)
     ).select(
         "department",
         "customer_id",
@@ -646,7 +650,9 @@ def sla_breaches_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def department_kpis_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return department_kpis(read_feed(spark, data_dir))
+    """The measures over current orders that are written once, as the four branches would each look for them anew."""
+    current = written(current_orders(read_feed(spark, data_dir), KPI_COLUMNS), "current-orders")
+    return department_kpis(current, deduplicated=True)
 
 
 def department_product_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from tabulon.plans import cases, orders, transactions, words
 from tabulon.plans.formats import publish_reports
 from tabulon.sources.files import read_format, write_format
 from tabulon.sources.tables import read_table, table_path
-from tabulon.sources.workdir import new_work_dir
+from tabulon.sources.workdir import new_work_dir, written
 
 
 SALES_ORDER_COLUMNS = (
@@ -56,14 +56,11 @@ def sales_batch_report(
     rankings, the daily revenue trend, the reconciliation row and the audit
     row.  Returns the enriched orders (without audit columns) read back.
     """
+    current = written(orders.current_orders(feed), "current-orders")
     if as_of is None:
-        as_of = orders.latest_feed_time(feed) or orders.run_clock()
+        as_of = orders.latest_feed_time(current) or orders.run_clock()
     stamp = orders.audit_columns(as_of)
 
-    current_path = f"{out_dir}/current_orders"
-    _publish(orders.current_orders(feed), current_path)
-    current = spark.read.parquet(current_path)
-
     typed = orders.typed_current_orders(current, deduplicated=True)
     enriched = orders.sla_columns(typed).select(*SALES_ORDER_COLUMNS)
     side_tables = {
@@ -73,7 +70,7 @@ def sales_batch_report(
         "rep_rankings": orders.rep_rankings(current, deduplicated=True),
         "daily_revenue_trend": orders.daily_revenue_trend(current, deduplicated=True),
         "revenue_reconciliation": orders.revenue_reconciliation(current, deduplicated=True),
-        "run_audit": orders.order_count_audit(feed, as_of),
+        "run_audit": orders.order_count_audit(current, as_of),
     }
     for name, df in side_tables.items():
         stamped = df if name == "run_audit" else df.withColumns(stamp)
@@ -163,11 +160,11 @@ def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the headline sales and case summaries as Parquet; list them."""
-    feed = orders.read_feed(spark, data_dir)
+    current = written(orders.current_orders(orders.read_feed(spark, data_dir), orders.KPI_COLUMNS), "current-orders")
     raw_cases = read_table(spark, data_dir, cases.CASES_TABLE)
     tables = {
-        "department_kpis": orders.department_kpis(feed),
-        "daily_revenue_trend": orders.daily_revenue_trend(feed),
+        "department_kpis": orders.department_kpis(current, deduplicated=True),
+        "daily_revenue_trend": orders.daily_revenue_trend(current, deduplicated=True),
         "case_totals": cases.case_totals(raw_cases),
         "top_case_locations": cases.top_case_locations(raw_cases),
     }
