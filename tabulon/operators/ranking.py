@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabulon.sources.workdir import new_work_dir
+from tabulon.sources.workdir import new_work_dir, written
 
 
 def _cols(names: Sequence[str] | str | None) -> list[str]:
@@ -92,7 +92,8 @@ def neighbour_rankings(
     before and after by ``row_number``, and the gap to the partition's
     highest value.  NULL values sort last.  Both window specs share the
     partitioning, so there is one shuffle; the tie-broken order is a
-    refinement of the plain one, so Spark sorts once.
+    refinement of the plain one, so Spark sorts once.  A partition is ranked in
+    one task; ``ranged_neighbour_rankings`` splits it.
     """
     order = F.col(value).desc_nulls_last()
     plain = Window.partitionBy(partition_by).orderBy(order)
@@ -110,6 +111,81 @@ def neighbour_rankings(
     )
 
 
+def ranged_neighbour_rankings(
+    df: DataFrame,
+    partition_by: str,
+    entity: str,
+    value: str,
+    *,
+    prev_col: str,
+    next_col: str,
+    gap_col: str = "rev_gap_to_leader",
+) -> DataFrame:
+    """``neighbour_rankings`` for partitions too large for one task.
+
+    Rows are dealt in ranges of partition, value and entity and ranked within
+    their range.  What a range needs to know of those before and after it (rows,
+    distinct values, the values at its borders, and where a tie that reaches
+    into it began) comes from a table with one row per range and partition.
+    """
+    by_value, by_entity = F.col(value).desc_nulls_last(), F.col(entity).asc_nulls_last()
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Ranges are sampled anew whenever they are computed, so they are written once and read from there.
+    dealt = df.repartitionByRange(parts, F.col(partition_by), by_value, by_entity)
+    dealt = written(dealt.withColumn("_range", F.spark_partition_id()), "ranked-ranges")
+    own = Window.partitionBy(partition_by, "_range")
+    local = dealt.withColumns(
+        {
+            "_row": F.row_number().over(own.orderBy(by_value, by_entity)),
+            "_rank": F.rank().over(own.orderBy(by_value)),
+            "_dense": F.dense_rank().over(own.orderBy(by_value)),
+            "_prev": F.lag(value, 1).over(own.orderBy(by_value, by_entity)),
+            "_next": F.lead(value, 1).over(own.orderBy(by_value, by_entity)),
+        }
+    )
+
+    ranges = local.groupBy(partition_by, "_range").agg(
+        F.max("_row").alias("_rows"),
+        F.max("_dense").alias("_values"),
+        F.max("_rank").alias("_last_rank"),
+        F.min_by(value, "_row").alias("_first"),
+        F.max_by(value, "_row").alias("_last"),
+        F.max(value).alias("_top"),
+    )
+    in_order = Window.partitionBy(partition_by).orderBy("_range")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.withColumns(
+        {
+            "_before": F.coalesce(F.sum("_rows").over(earlier), F.lit(0)),
+            "_last_before": F.lag("_last", 1).over(in_order),
+            "_first_after": F.lead("_first", 1).over(in_order),
+            "_top": F.max("_top").over(Window.partitionBy(partition_by)),
+            "_tied": (F.row_number().over(in_order) > 1) & F.lag("_last", 1).over(in_order).eqNullSafe(F.col("_first")),
+        }
+    )
+    # A tie that fills its range and came from the one before began further back.
+    began = F.when(~F.col("_tied") | (F.col("_values") > 1), F.col("_before") + F.col("_last_rank"))
+    ranges = ranges.withColumns(
+        {
+            "_tie_began": F.last(began, ignorenulls=True).over(earlier),
+            "_values_before": F.coalesce(F.sum(F.col("_values") - F.col("_tied").cast("int")).over(earlier), F.lit(0)),
+        }
+    )
+
+    facts = ranges.select(F.col(partition_by).alias("_part"), F.col("_range").alias("_of"), *[c for c in ranges.columns if c not in (partition_by, "_range")])
+    joined = local.join(facts, local[partition_by].eqNullSafe(facts["_part"]) & (F.col("_range") == F.col("_of")))
+    continues = F.col("_tied") & (F.col("_dense") == 1)
+    return joined.select(
+        *df.columns,
+        (F.col("_before") + F.col("_row")).alias("row_number"),
+        F.when(continues, F.col("_tie_began")).otherwise(F.col("_before") + F.col("_rank")).alias("rank"),
+        (F.col("_values_before") + F.col("_dense") - F.col("_tied").cast("int")).alias("dense_rank"),
+        F.when(F.col("_row") == 1, F.col("_last_before")).otherwise(F.col("_prev")).alias(prev_col),
+        F.when(F.col("_row") == F.col("_rows"), F.col("_first_after")).otherwise(F.col("_next")).alias(next_col),
+        (F.col(value) - F.col("_top")).alias(gap_col),
+    )
+
+
 def global_dense_rank(
     df: DataFrame, value: str, rank_col: str = "rank", *, partitions: int | None = None
 ) -> DataFrame:

@@ -16,7 +16,7 @@ of Parquet tables.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +30,7 @@ from tabulon.functions.timestamps import (
     wallclock_text,
 )
 from tabulon.operators.latest import latest_per_key
-from tabulon.operators.ranking import neighbour_rankings, top_k_with_ties
+from tabulon.operators.ranking import neighbour_rankings, ranged_neighbour_rankings, top_k_with_ties
 from tabulon.operators.trends import running_trend
 from tabulon.sources.tables import read_table
 from tabulon.sources.workdir import written
@@ -447,13 +447,15 @@ def order_hour_profile(feed: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def _entity_rankings(feed: DataFrame, entity: str, label: str, deduplicated: bool = False) -> DataFrame:
+def _entity_rankings(
+    feed: DataFrame, entity: str, label: str, deduplicated: bool = False, ranking: Callable[..., DataFrame] = neighbour_rankings
+) -> DataFrame:
     cur = current_orders(feed, ["department", entity, "amount"], deduplicated=deduplicated)
     per_entity = cur.groupBy("department", entity).agg(
         F.round(_money_total(), 2).alias("revenue_dec"),
         F.count(F.lit(1)).alias(f"{label}_orders"),
     )
-    ranked = neighbour_rankings(
+    ranked = ranking(
         per_entity,
         "department",
         entity,
@@ -482,8 +484,8 @@ def rep_rankings(feed: DataFrame, *, deduplicated: bool = False) -> DataFrame:
 
 
 def product_rankings(feed: DataFrame) -> DataFrame:
-    """Products ranked by revenue within each department."""
-    return _entity_rankings(feed, "product", "product")
+    """Products ranked by revenue within each department, which may hold any share of all products."""
+    return _entity_rankings(feed, "product", "product", ranking=ranged_neighbour_rankings)
 
 
 def top_products_with_ties(feed: DataFrame, k: int = 2) -> DataFrame:

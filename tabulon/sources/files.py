@@ -149,7 +149,7 @@ def convert_format(
 def row_fingerprint(df: DataFrame) -> tuple:
     """An order-insensitive fingerprint of the rows of ``df``, in one scan.
 
-    Row count, plus the sum and the xor of a 64-bit hash of every row.  Each
+    Row count and column types, plus the sum and the xor of a 64-bit hash of every row.  Each
     value is hashed together with its NULL flag, so the position of NULLs
     counts.  No shuffle: every task folds its rows and one row comes back.
     """
@@ -162,7 +162,7 @@ def row_fingerprint(df: DataFrame) -> tuple:
         F.sum(h.cast("decimal(38,0)")).alias("total"),
         F.bit_xor(h).alias("xor"),
     ).first()
-    return (row["n"], row["total"], row["xor"])
+    return (row["n"], df.dtypes, row["total"], row["xor"])
 
 
 def same_rows(left: DataFrame, right: DataFrame) -> bool:

@@ -130,6 +130,21 @@ def test_people_missing_values_and_stats(spark):
     assert nested["name"]["firstname"] == "Oda " and nested["name"]["middlename"] is None
 
 
+def test_ranks_in_ranges_equal_those_in_one_window(spark):
+    """One group holds nearly all rows, ties and nulls span several ranges, and one group has no name."""
+    from tabulon.operators.ranking import neighbour_rankings, ranged_neighbour_rankings
+
+    rows = [("big", f"e{i}", None if i % 5 == 0 else 7 if i % 2 else i % 40) for i in range(1500)]
+    rows += [("small", "a", 3), ("small", "b", 3), ("none", "a", None), (None, "a", 1), (None, None, 2)]
+    df = spark.createDataFrame(rows, "g string, e string, v int")
+    names = {"prev_col": "before", "next_col": "after"}
+    want = neighbour_rankings(df, "g", "e", "v", **names)
+    got = ranged_neighbour_rankings(df, "g", "e", "v", **names)
+    assert got.columns == want.columns
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    assert ranged_neighbour_rankings(df.limit(0), "g", "e", "v", **names).count() == 0
+
+
 def test_global_dense_rank_matches_a_single_window(spark):
     from pyspark.sql import Window
 
