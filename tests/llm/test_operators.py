@@ -212,7 +212,11 @@ def test_broken_pages_take_no_longer(piece):
     assert time.process_time() - start < 3
 
 
-def test_language_model_scores(docs):
+@pytest.mark.parametrize("chunk_bytes, frequent", [(8_000_000, 100), (3000, 2)])
+def test_language_model_scores(docs, monkeypatch, chunk_bytes, frequent):
+    """In one chunk and in many, with many and with few words whose successors are split."""
+    monkeypatch.setattr(language_model, "CHUNK_BYTES", chunk_bytes)
+    monkeypatch.setattr(language_model, "FREQUENT", frequent)
     found = rows_by(language_model.score_texts(docs))
     tokens = {i: [*(t or "").encode().lower().split(), b"\n"] for i, t in TEXTS.items()}
     trained = [i for i in tokens if not found[i].held_out]
@@ -224,7 +228,21 @@ def test_language_model_scores(docs):
         pairs = list(zip([b"\n", *text], text))
         want = sum(math.log10((two[a, b] + fan[a] * alone(b)) / (one[a] + fan[a]) if one[a] else alone(b)) for a, b in pairs)
         assert math.isclose(found[i].base_score, sum(math.log10(alone(w)) for w in text), rel_tol=1e-9)
-        assert abs(found[i].score - want) <= 0.04 * len(text)  # probabilities are quantised
+        assert abs(found[i].score - want) <= 0.0005 * len(text)  # probabilities are quantised
+
+
+def test_rising_sequences_are_compact():
+    """Values come back, and successors are found, from about two bits a value beside the low ones."""
+    rng = np.random.default_rng(1)
+    for values in (np.unique(rng.integers(0, 2**63, 50_000)), np.sort(rng.integers(0, 90, 5000)), np.array([0]), np.array([2**64 - 1], np.uint64)):
+        values = values.astype(np.uint64)
+        rising = language_model.Monotone(values, language_model.Levels())
+        n = len(values)
+        assert (rising.values(np.arange(n)) == values).all()
+        wanted = np.concatenate([values, values[:-1] + np.uint64(1)])
+        at = rising.successor(wanted, np.zeros(len(wanted), np.int64), np.full(len(wanted), n))
+        assert (at == np.searchsorted(values, wanted)).all()
+        assert rising.high.nbytes + sum(b.nbytes for b in rising.before) <= n + 64
 
 
 def test_near_duplicate_groups(docs):
