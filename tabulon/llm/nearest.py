@@ -58,7 +58,9 @@ def with_pivot_distances(whole: DataFrame, pivots: np.ndarray) -> DataFrame:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             v = matrix(batch["v"], float)
-            far = np.sqrt(((v[:, None, :] - pivots[None, :, :]) ** 2).sum(axis=2))
+            far = np.empty((len(v), len(pivots)))
+            for i, pivot in enumerate(pivots):
+                far[:, i] = np.sqrt(((v - pivot) ** 2).sum(axis=1))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(far), pa.list_(pa.float64()))], ["vec_id", "v", "far"])
 
     return whole.mapInArrow(measure, "vec_id long, v array<long>, far array<double>")
