@@ -70,13 +70,13 @@ def distinct_lines(found: DataFrame, edits: int) -> DataFrame:
 
 
 def line_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
-    """The texts of ``wanted`` lines (line_id, place), looked up at their places: line_id, place, line."""
+    """``wanted`` (line_id, place and others) with the texts of its lines, looked up at their places, as ``line``."""
     number = F.floor(F.col("place") / LINES).cast("decimal(20,0)")
-    at = wanted.select("line_id", "place", number.alias("number"), (F.col("place") - number * LINES).cast("int").alias("line_no"))
-    by_doc = at.groupBy("number").agg(F.collect_list(F.struct("line_id", "place", "line_no")).alias("wanted"))
+    at = wanted.select("*", number.alias("number"), (F.col("place") - number * LINES).cast("int").alias("line_no"))
+    by_doc = at.groupBy("number").agg(F.collect_list(F.struct(*wanted.columns, "line_no")).alias("wanted"))
     numbered = docs.select(F.coalesce("doc_id", F.lit(FIRST_ID)).cast("decimal(20,0)").alias("number"), "text")
     split = numbered.join(by_doc, "number").select(F.split("text", "\n", -1).alias("lines"), F.explode("wanted").alias("w"))
-    texts = split.select("w.line_id", "w.place", F.get("lines", F.col("w.line_no")).alias("line"))
+    texts = split.select(*[f"w.{c}" for c in wanted.columns], F.get("lines", F.col("w.line_no")).alias("line"))
     return texts.filter(F.xxhash64("line") == F.col("line_id")).dropDuplicates(["line_id"])
 
 
@@ -90,11 +90,12 @@ def narrowed(texts: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     A line is seen as one of ``size`` characters, its own number or one more;
     in the latter case the open part, from ``start`` to ``end``, lacks one.
+    What the rounds find is only gathered in them, and joined once at the end.
     """
     length = F.length("line")
     rows = texts.select("line_id", F.explode(F.array(length, length + 1)).alias("size"), F.lit(0).alias("start"))
     rows = rows.withColumn("end", F.col("size"))
-    pairs, counted, double, alike = [pairs], [], [], []
+    pairs, ends = [pairs], []
     while not rows.isEmpty():
         step = F.ceil((F.col("end") - F.col("start")) / CUTS).cast("int")
         cut = rows.select("line_id", "size", "end", step.alias("step"), F.explode(F.sequence(F.col("start"), F.col("end") - 1, step)).alias("start"))
@@ -104,12 +105,12 @@ def narrowed(texts: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
         lists = written(lists_of(listed), "lists")
         pairs.append(lists.filter("n = 2").select("a", "b"))
         long = written(listed.join(lists.filter("n > 2").select("key", "n"), "key"), "long-lists")
-        alike.append(long.filter("end - start = 1").select("key", "line_id"))
-        links, both = links_in_one_place(long.filter("end - start = 1"), texts)
-        counted.append(links)
-        double.append(both)
+        ends.append(long.filter("end - start = 1"))
         rows = long.filter("end - start > 1").select("line_id", "size", "start", "end")
-    pairs, counted, double, alike = (reduce(DataFrame.union, parts) for parts in (pairs, counted, double, alike))
+    # Spark would repeat the joins below for every part of a union.
+    pairs, ends = written(reduce(DataFrame.union, pairs).distinct(), "pairs"), reduce(DataFrame.union, ends)
+    counted, double = links_in_one_place(ends, texts)
+    alike = ends.select("key", "line_id")
     # A pair may also have been alone on another list.
     met = pairs.join(alike.toDF("key", "a"), "a").join(alike.toDF("key", "b"), ["key", "b"]).select("a", "b")
     return pairs.join(met, ["a", "b"], "left_anti").union(double), counted
@@ -129,10 +130,11 @@ def links_in_one_place(lists: DataFrame, texts: DataFrame) -> tuple[DataFrame, D
     whole = members.groupBy("key").agg(
         F.min("place").alias("near"), F.max(F.when(F.col("lacks"), F.col("line_id"))).alias("short"), F.sum(F.col("double").cast("int")).alias("doubles")
     )
-    both = members.join(whole, "key")
-    paired = F.when(F.col("lacks"), F.col("doubles")).when(F.col("double") & F.col("short").isNotNull(), 1).otherwise(0)
-    counts = both.select("line_id", "near", (F.col("n") - 1 - paired).alias("n_links"))
-    return counts, both.filter(F.col("double") & F.col("short").isNotNull()).select(F.least("line_id", "short"), F.greatest("line_id", "short"))
+    other = F.when(F.col("double"), F.col("short"))
+    paired = F.when(F.col("lacks"), F.col("doubles")).when(other.isNotNull(), 1).otherwise(0)
+    links = members.join(whole, "key").select("line_id", "near", (F.col("n") - 1 - paired).alias("n_links"), other.alias("other"))
+    links = written(links, "links-in-one-place")
+    return links.drop("other"), links.filter("other is not null").select(F.least("line_id", "other"), F.greatest("line_id", "other"))
 
 
 def line_links(lines: DataFrame, docs: DataFrame, edits: int) -> DataFrame:
@@ -145,14 +147,15 @@ def line_links(lines: DataFrame, docs: DataFrame, edits: int) -> DataFrame:
     lists = written(lists_of(rows), "lists")
     pairs = lists.filter("n = 2").select("a", "b").distinct()
     long = written(rows.join(lists.filter("n > 2").select("key"), "key"), "long-lists")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).union(long.select("line_id")).distinct()
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id"), F.lit(False).alias("listed")).union(long.select("line_id", F.lit(True)))
+    wanted = wanted.groupBy("line_id").agg(F.max("listed").alias("listed"))  # whether the line is on a long list
     texts = written(line_texts(lines.select("line_id", "place").join(wanted, "line_id"), docs), "line-texts")
     counted = None
     if edits > 1:
         pairs = pairs.union(long.toDF("key", "a").join(long.toDF("key", "b"), "key").filter("a < b").select("a", "b"))
     elif not long.isEmpty():
-        pairs, counted = narrowed(texts.join(long.select("line_id").distinct(), "line_id"), pairs)
-    one, other = (texts.toDF(side, f"{side}_place", f"{side}_line") for side in "ab")
+        pairs, counted = narrowed(texts.filter("listed"), pairs)
+    one, other = (texts.select("line_id", "place", "line").toDF(side, f"{side}_place", f"{side}_line") for side in "ab")
     close = pairs.distinct().join(one, "a").join(other, "b").filter(F.levenshtein("a_line", "b_line", edits) >= 0)
     sides = F.array(F.struct(F.col("a").alias("line_id"), F.col("b_place").alias("near")), F.struct(F.col("b").alias("line_id"), F.col("a_place").alias("near")))
     links = close.select(F.inline(sides)).withColumn("n_links", F.lit(1).cast("long"))

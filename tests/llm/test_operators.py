@@ -172,6 +172,17 @@ def test_short_lines_equal_brute_force(spark, letters):
     assert [found[i].n_repeated for i in range(len(lines))] == [int(x != "" and any(y and near(x, y) for y in lines[:i])) for i, x in enumerate(lines)]
 
 
+def test_longer_lines_need_no_more_joins(spark, capsys):
+    """Longer lines take more rounds, but what these find is joined once."""
+    joins = []
+    for size in (5, 300):
+        texts = spark.createDataFrame([(i, i, "x" * size + end) for i, end in enumerate("abcd")], "line_id long, place long, line string")
+        pairs, _ = line_dedup.narrowed(texts, spark.createDataFrame([], "a long, b long"))
+        pairs.explain()
+        joins.append(capsys.readouterr().out.count("Join"))
+    assert joins[0] == joins[1] > 0
+
+
 def test_repeated_lines_go_whatever_their_share(spark):
     one, two = f"{PROSE} one", f"{PROSE} and two more"
     rows = [(1, f"{one}\n{two}"), (2, f"{one}\n{two}\nnew"), (3, f"{one}\n{two}\nnew"), (4, f"{one}\n{two}"), (5, None)]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tabulon.plans import formats, result_sql, reports, zipcodes
 from tabulon.sources import files
+from tabulon.sources.workdir import written
 from tests.oracle import assert_matches, duckdb_rows
 
 BATCH_JOBS = {
@@ -227,3 +228,13 @@ def test_inferred_types_are_numbers_truth_values_or_text(spark, tmp_path):
     assert dict(found.dtypes) == {name: c[2] for name, c in columns.items()}
     second = found.collect()[1]
     assert (second["whole"], second["long"], second["part"], second["truth"], second["day"]) == (7, -3000000000, 0.5, False, None)
+
+
+def test_written_rows_are_read_without_a_job_for_their_schema(spark):
+    sc = spark.sparkContext
+    sc.setJobGroup("written", "")
+    rows = written(spark.range(3).withColumn("day", F.lit("2024-03-01").cast("date")), "numbers")
+    jobs = sc.statusTracker().getJobIdsForGroup("written")
+    sc.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) == 1
+    assert rows.dtypes == [("id", "bigint"), ("day", "date")] and sorted(r["id"] for r in rows.collect()) == [0, 1, 2]
